@@ -52,3 +52,95 @@ SELECT site, day, count(*) AS pages,
        sum(coalesce(octet_length(encode(html)), 0)) AS html_bytes
 FROM p GROUP BY site, day
 """
+
+
+def headlines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline cards of every successfully fetched listing page, rules applied.
+
+    Columns: ``page_id, card, site, website_name, website_url, fetched_at,
+    article_title, fallback_title, prefix, ad_label, promotion_label,
+    article_url``.  Stored copies of a page give one set of cards.
+    """
+    from tidings.operators.extract import extract_cards, select_headlines
+
+    sites = table(spark, base_dir, "news_sites").select("site", "website_name", "website_url", "layout")
+    pages = table(spark, base_dir, "listing_pages").where(
+        (F.col("status") == 200) & F.col("html").isNotNull()
+    )
+    with_layout = pages.join(sites.select("site", "layout"), "site")
+    cards = extract_cards(with_layout).distinct()
+    page_info = pages.select("page_id", "site", "fetched_at").distinct()
+    cards = cards.join(page_info, "page_id").join(sites, "site")
+    picked = select_headlines(cards, table(spark, base_dir, "site_rules"))
+    return picked.select(
+        "page_id",
+        "card",
+        "site",
+        "website_name",
+        "website_url",
+        "fetched_at",
+        "article_title",
+        "fallback_title",
+        "prefix",
+        "ad_label",
+        "promotion_label",
+        "article_url",
+    )
+
+
+def extract_headlines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per headline card of every stored listing page, by its site's layout."""
+    return headlines(spark, base_dir)
+
+
+def crawl_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The crawler's four record types for the stored pages, as ``(topic, value)`` messages.
+
+    Every fetched page is one crawl and gives one website record; each kept
+    card gives an article record; each title token gives a word record and an
+    occurrence record stamped with the page's fetch time (the current time
+    when the fetch time is unknown).  Keys come from the profile's base URL.
+    """
+    from tidings.functions import keys, text
+    from tidings.schemas import ARTICLES_TOPIC, OCCURRENCES_TOPIC, WEBSITES_TOPIC, WORDS_TOPIC
+    from tidings.sources.messages import encode_records
+
+    sites = table(spark, base_dir, "news_sites").select("site", "website_name", "website_url")
+    crawls = (
+        table(spark, base_dir, "listing_pages")
+        .select("page_id", "site")
+        .distinct()
+        .join(sites, "site")
+        .select(keys.website_id("website_url").alias("website_id"), "website_name", "website_url")
+    )
+    cards = headlines(spark, base_dir).select(
+        keys.article_id("website_url", "article_url").alias("article_id"),
+        keys.website_id("website_url").alias("website_id"),
+        "article_title",
+        "article_url",
+        "website_url",
+        F.coalesce("fetched_at", F.current_timestamp()).alias("timestamp"),
+    )
+    tokens = cards.select(
+        "article_id", "website_id", "website_url", "timestamp",
+        F.explode(text.tokenize_title("article_title")).alias("word"),
+    )
+    words = tokens.select(keys.word_id("word").alias("word_id"), F.col("word").alias("word_text"))
+    occurrences = tokens.select(
+        keys.occurrence_id("word", "website_url", "article_id").alias("occurrence_id"),
+        keys.word_id("word").alias("word_id"),
+        "website_id",
+        "article_id",
+        "timestamp",
+    )
+    return (
+        encode_records(crawls, WEBSITES_TOPIC)
+        .unionByName(encode_records(cards.select("article_id", "website_id", "article_title", "article_url"), ARTICLES_TOPIC))
+        .unionByName(encode_records(words, WORDS_TOPIC))
+        .unionByName(encode_records(occurrences, OCCURRENCES_TOPIC))
+    )
+
+
+def crawl_listing_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entry point of the crawler: stored listing pages to messages on the four topics."""
+    return crawl_messages(spark, base_dir)
