@@ -15,12 +15,13 @@ from tidings.schemas import (
 )
 from tidings.session import configure
 from tidings.sources.messages import decode_messages, valid_records
-from tidings.sources.tables import read_table
+from tidings.sources.tables import read_table, spread_narrow_scan
 
 
 def feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw message feed, spread over the cores when its scan is narrow."""
     configure(spark)
-    return read_table(spark, base_dir, "feed_messages")
+    return spread_narrow_scan(read_table(spark, base_dir, "feed_messages"))
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

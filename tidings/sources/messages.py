@@ -56,16 +56,24 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -
 
     Keeps all input columns except ``value``.  Does not filter or deduplicate.
     """
-    parsed = F.from_json(F.col("value").cast("string"), _JSON_SCHEMA, _JSON_OPTIONS)
-    out = [F.col(c) for c in messages.columns if c != "value"]
+    keep = [c for c in messages.columns if c != "value"]
+    # Parse once into a column; the projection below reads its fields.  (Read
+    # inside CASE branches, a shared parse would otherwise run once per field.)
+    parsed_rows = messages.select(
+        *keep,
+        F.col("value").isNull().alias("null_value"),
+        F.from_json(F.col("value").cast("string"), _JSON_SCHEMA, _JSON_OPTIONS).alias("_json"),
+    )
+    parsed = F.col("_json")
+    out = [F.col(c) for c in keep]
     for field in fields:
         raw = parsed[field]
         if field in TIMESTAMP_FIELDS:
             raw = raw.try_cast("timestamp")
         out.append(F.when(F.col("topic").isin(*_topics_with(field)), raw).alias(field))
-    out.append((F.col("value").isNotNull() & parsed[_CORRUPT].isNotNull()).alias("unreadable"))
-    out.append(F.col("value").isNull().alias("null_value"))
-    return messages.select(*out)
+    out.append((~F.col("null_value") & parsed[_CORRUPT].isNotNull()).alias("unreadable"))
+    out.append(F.col("null_value"))
+    return parsed_rows.select(*out)
 
 
 def decode_messages(
