@@ -277,9 +277,18 @@ def edited_headlines(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs = article_messages(spark, base_dir, ("article_id", "article_title")).where(
         F.col("article_id").isNotNull() & F.col("article_title").isNotNull()
     )
+    # Earliest and latest delivery; ties on the time go to the smallest
+    # partition and offset in both cases, hence the negated tie-breakers.
     ends = msgs.groupBy("article_id").agg(
         F.min(F.struct(*PUBLISH_ORDER, "article_title")).alias("_first"),
-        F.max(F.struct(*PUBLISH_ORDER, "article_title")).alias("_last"),
+        F.max(
+            F.struct(
+                "published_at",
+                (-F.col("topic_partition")).alias("p"),
+                (-F.col("msg_offset")).alias("o"),
+                "article_title",
+            )
+        ).alias("_last"),
     )
     stored = table(spark, base_dir, "stored_articles").select(
         "article_id", F.col("article_title").alias("stored_title")
