@@ -57,12 +57,15 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -
     Keeps all input columns except ``value``.  Does not filter or deduplicate.
     """
     keep = [c for c in messages.columns if c != "value"]
-    # Parse once into a column; the projection below reads its fields.  (Read
-    # inside CASE branches, a shared parse would otherwise run once per field.)
+    # Parse once per message.  The parsed struct comes out of a one-element
+    # ``inline`` so the optimizer cannot copy the parse into filters on decoded
+    # fields (pushed below a projection, each such filter would parse again,
+    # and before any repartition that spreads the work).
+    parsed_struct = F.from_json(F.col("value").cast("string"), _JSON_SCHEMA, _JSON_OPTIONS)
     parsed_rows = messages.select(
         *keep,
         F.col("value").isNull().alias("null_value"),
-        F.from_json(F.col("value").cast("string"), _JSON_SCHEMA, _JSON_OPTIONS).alias("_json"),
+        F.inline(F.array(F.struct(parsed_struct.alias("_json")))),
     )
     parsed = F.col("_json")
     out = [F.col(c) for c in keep]
