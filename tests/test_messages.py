@@ -57,6 +57,8 @@ def test_classify_reasons(spark):
         ("news-words", '{"word_id":"w"}'),
         ("news-occurrences", '{"occurrence_id":"o","word_id":"w","website_id":"s","article_id":"a","timestamp":"nope"}'),
         ("news-words", '{"word_id":"w","word_text":"a"}'),
+        ("news-words", "null"),
+        ("news-words", "7"),
     ]
     out = classify_messages(feed(spark, rows)).orderBy("msg_offset").collect()
     assert [r.reason for r in out] == [
@@ -67,6 +69,8 @@ def test_classify_reasons(spark):
         "missing_fields",
         "missing_fields",
         None,
+        "unreadable",
+        "unreadable",
     ]
     assert out[4].null_fields == ["word_text"]
     assert out[5].null_fields == ["timestamp"]

@@ -74,7 +74,10 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -
         if field in TIMESTAMP_FIELDS:
             raw = raw.try_cast("timestamp")
         out.append(F.when(F.col("topic").isin(*_topics_with(field)), raw).alias(field))
-    out.append((~F.col("null_value") & parsed[_CORRUPT].isNotNull()).alias("unreadable"))
+    # A value that is not a JSON object parses to a null struct (for example
+    # the literal null) or fills the corrupt-record field.
+    not_object = parsed.isNull() | parsed[_CORRUPT].isNotNull()
+    out.append((~F.col("null_value") & not_object).alias("unreadable"))
     out.append(F.col("null_value"))
     return parsed_rows.select(*out)
 
