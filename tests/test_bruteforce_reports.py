@@ -164,3 +164,98 @@ def test_insert_new_articles_then_nothing(spark, base, messages):
     want = first[~first.article_id.isin(stored_ids(base))]
     got = {r.article_id: r.article_title for r in jobs.insert_new_articles(spark, base).collect()}
     assert got == dict(zip(want.article_id, want.article_title))
+
+
+def py_id(text):
+    import hashlib
+    import uuid
+
+    digest = bytearray(hashlib.sha256(text.encode("utf-8")).digest()[:16])
+    digest[6] = (digest[6] & 0x0F) | 0x40
+    digest[8] = (digest[8] & 0x3F) | 0x80
+    return str(uuid.UUID(bytes=bytes(digest)))
+
+
+def test_verify_content_ids(spark, base, messages):
+    sites = pq.read_table(f"{base}/news_sites.parquet").to_pandas()
+    site_url = {py_id("website:" + u): u for u in sites.website_url}
+    counts = {t: [0, 0] for t in FIELDS}
+
+    def check(topic, stated, computed):
+        counts[topic][0] += 1
+        counts[topic][1] += int(stated != computed)
+
+    texts = {}
+    for r in messages.itertuples():
+        if r.topic == "news-websites" and r.website_url is not None:
+            check(r.topic, r.website_id, py_id("website:" + r.website_url))
+        elif r.topic == "news-articles" and r.website_id in site_url:
+            url = r.article_url if r.article_url is not None else "None"
+            check(r.topic, r.article_id, py_id(f"article:{site_url[r.website_id]}|{url}"))
+        elif r.topic == "news-words" and r.word_text is not None:
+            computed = py_id("word:" + r.word_text.strip().lower())
+            check(r.topic, r.word_id, computed)
+            if r.word_id == computed:
+                prev = texts.get(r.word_id)
+                if prev is None or r.word_text.encode("utf-8") < prev.encode("utf-8"):
+                    texts[r.word_id] = r.word_text
+    for r in messages[messages.topic == "news-occurrences"].itertuples():
+        if r.word_id in texts and r.website_id in site_url and r.article_id is not None:
+            text = f"occurrence:{texts[r.word_id]}|{site_url[r.website_id]}|{r.article_id}"
+            check(r.topic, r.occurrence_id, py_id(text))
+    got = {r.topic: [r.checked, r.mismatched] for r in jobs.verify_content_ids(spark, base).collect()}
+    assert got == counts
+
+
+def test_title_quality_report(spark, base, messages):
+    import re
+
+    def tokens(t):
+        t = (t or "").strip().lower()
+        return re.sub(r"[^\w\s-]", "", t).split()
+
+    arts = messages[(messages.topic == "news-articles") & messages.website_id.notna()]
+    want = {}
+    for site, g in arts.groupby("website_id"):
+        titles = list(g.article_title)
+        want[site] = (
+            len(g),
+            sum(t is None for t in titles),
+            int(g.article_url.isna().sum()),
+            sum(len(tokens(t)) == 0 for t in titles),
+            sum(t is not None and t.strip() != t for t in titles),
+            sum(t is not None and len(t) > 200 for t in titles),
+        )
+    got = {
+        r.website_id: (r.messages, r.null_titles, r.null_urls, r.no_tokens, r.padded, r.long_titles)
+        for r in jobs.title_quality_report(spark, base).collect()
+    }
+    assert got == want
+
+
+def test_quarantine_reasons(spark, base):
+    raw = pq.read_table(f"{base}/feed_messages.parquet").to_pandas().drop_duplicates(["topic", "topic_partition", "msg_offset"])
+    want = {}
+    for r in raw.itertuples():
+        key = (r.topic, r.topic_partition, r.msg_offset)
+        if r.topic not in FIELDS:
+            want[key] = ("unknown_topic", [])
+            continue
+        if r.value is None:
+            want[key] = ("null_value", [])
+            continue
+        try:
+            obj = json.loads(r.value.decode("utf-8"))
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            want[key] = ("unreadable", [])
+            continue
+        nulls = [f for f in FIELDS[r.topic] if py_value(f, obj.get(f)) is None]
+        if nulls:
+            want[key] = ("missing_fields", nulls)
+    got = {
+        (r.topic, r.topic_partition, r.msg_offset): (r.reason, list(r.null_fields))
+        for r in jobs.quarantine_invalid_messages(spark, base).collect()
+    }
+    assert got == want
