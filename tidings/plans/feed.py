@@ -179,8 +179,14 @@ def word_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def verify_content_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per topic, the messages whose stated id differs from the id recomputed from content."""
-    decoded = decode_messages(feed(spark, base_dir))
+    """Per topic, the messages whose stated id differs from the id recomputed from content.
+
+    Each topic is decoded on its own with only the fields its check needs, so
+    a feed stored by topic reads each topic's files once.  Word texts for the
+    occurrence check come from a conditional aggregate over the same word
+    rows, which lets Spark reuse that shuffle instead of reading words twice.
+    """
+    src = feed(spark, base_dir)
     sites = site_ids(spark, base_dir).select(
         F.col("website_id").alias("_site_id"), F.col("website_url").alias("_site_url")
     )
@@ -188,27 +194,32 @@ def verify_content_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     def mismatch(stated: str, computed):
         return ~F.col(stated).eqNullSafe(computed)
 
-    websites = decoded.where((F.col("topic") == WEBSITES_TOPIC) & F.col("website_url").isNotNull()).select(
-        "topic", mismatch("website_id", keys.website_id("website_url")).alias("bad")
+    websites = (
+        decode_messages(src, [WEBSITES_TOPIC], ["website_id", "website_url"])
+        .where(F.col("website_url").isNotNull())
+        .select("topic", mismatch("website_id", keys.website_id("website_url")).alias("bad"))
     )
     articles = (
-        decoded.where(F.col("topic") == ARTICLES_TOPIC)
+        decode_messages(src, [ARTICLES_TOPIC], ["article_id", "website_id", "article_url"])
         .join(sites, F.col("website_id") == F.col("_site_id"))
         .select("topic", mismatch("article_id", keys.article_id("_site_url", "article_url")).alias("bad"))
     )
-    words = decoded.where((F.col("topic") == WORDS_TOPIC) & F.col("word_text").isNotNull()).withColumn(
-        "bad", mismatch("word_id", keys.word_id("word_text"))
+    words = (
+        decode_messages(src, [WORDS_TOPIC], ["word_id", "word_text"])
+        .where(F.col("word_text").isNotNull())
+        .withColumn("bad", mismatch("word_id", keys.word_id("word_text")))
     )
     texts = (
-        words.where(~F.col("bad"))
-        .groupBy("word_id")
-        .agg(F.min("word_text").alias("_text"))
+        words.groupBy("word_id")
+        .agg(F.min(F.when(~F.col("bad"), F.col("word_text"))).alias("_text"))
+        .where(F.col("_text").isNotNull())
         .withColumnRenamed("word_id", "_wid")
     )
     occurrences = (
-        decoded.where((F.col("topic") == OCCURRENCES_TOPIC) & F.col("article_id").isNotNull())
-        .join(texts, F.col("word_id") == F.col("_wid"))
+        decode_messages(src, [OCCURRENCES_TOPIC], ["occurrence_id", "word_id", "website_id", "article_id"])
+        .where(F.col("article_id").isNotNull())
         .join(sites, F.col("website_id") == F.col("_site_id"))
+        .join(texts, F.col("word_id") == F.col("_wid"))
         .select(
             "topic",
             mismatch("occurrence_id", keys.occurrence_id("_text", "_site_url", "article_id")).alias("bad"),
