@@ -151,3 +151,19 @@ def test_stored_pages_yield_headlines(spark, data_root):
     assert h.where(F.lower("ad_label") == "annons").count() == 0
     assert h.groupBy("page_id", "card").count().where("count > 1").count() == 0
 
+
+
+def test_crawl_records_are_consistent(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tidings.functions.keys import word_id
+    from tidings.plans.crawl import build_articles, build_occurrences, crawl_records, extract_headlines
+
+    base = f"{data_root}/odd"
+    arts = build_articles(spark, base)
+    assert arts.count() == extract_headlines(spark, base).count()
+    occ = build_occurrences(spark, base)
+    words = crawl_records(spark, base)["words"]
+    assert occ.count() == words.count()
+    assert words.where(F.col("word_id") != word_id("word_text")).count() == 0
+    assert occ.join(arts.select("article_id").distinct(), "article_id", "left_anti").count() == 0

@@ -93,17 +93,16 @@ def extract_headlines(spark: SparkSession, base_dir: str) -> DataFrame:
     return headlines(spark, base_dir)
 
 
-def crawl_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The crawler's four record types for the stored pages, as ``(topic, value)`` messages.
+def crawl_records(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The crawler's four record types for the stored pages.
 
-    Every fetched page is one crawl and gives one website record; each kept
+    Every stored page is one crawl and gives one website record; each kept
     card gives an article record; each title token gives a word record and an
     occurrence record stamped with the page's fetch time (the current time
-    when the fetch time is unknown).  Keys come from the profile's base URL.
+    when the fetch time is unknown).  Keys come from the profile's base URL,
+    never from the fetched host.  Repeated tokens are kept.
     """
     from tidings.functions import keys, text
-    from tidings.schemas import ARTICLES_TOPIC, OCCURRENCES_TOPIC, WEBSITES_TOPIC, WORDS_TOPIC
-    from tidings.sources.messages import encode_records
 
     sites = table(spark, base_dir, "news_sites").select("site", "website_name", "website_url")
     crawls = (
@@ -125,19 +124,41 @@ def crawl_messages(spark: SparkSession, base_dir: str) -> DataFrame:
         "article_id", "website_id", "website_url", "timestamp",
         F.explode(text.tokenize_title("article_title")).alias("word"),
     )
-    words = tokens.select(keys.word_id("word").alias("word_id"), F.col("word").alias("word_text"))
-    occurrences = tokens.select(
-        keys.occurrence_id("word", "website_url", "article_id").alias("occurrence_id"),
-        keys.word_id("word").alias("word_id"),
-        "website_id",
-        "article_id",
-        "timestamp",
-    )
+    return {
+        "websites": crawls,
+        "articles": cards.select("article_id", "website_id", "article_title", "article_url"),
+        "words": tokens.select(keys.word_id("word").alias("word_id"), F.col("word").alias("word_text")),
+        "occurrences": tokens.select(
+            keys.occurrence_id("word", "website_url", "article_id").alias("occurrence_id"),
+            keys.word_id("word").alias("word_id"),
+            "website_id",
+            "article_id",
+            "timestamp",
+        ),
+    }
+
+
+def build_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Article records of every kept headline card of the stored listing pages."""
+    return crawl_records(spark, base_dir)["articles"]
+
+
+def build_occurrences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrence records of the stored listing pages: one per title token, stamped with fetch time."""
+    return crawl_records(spark, base_dir)["occurrences"]
+
+
+def crawl_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four record types as ``(topic, value)`` messages routed to their topics."""
+    from tidings.schemas import ARTICLES_TOPIC, OCCURRENCES_TOPIC, WEBSITES_TOPIC, WORDS_TOPIC
+    from tidings.sources.messages import encode_records
+
+    records = crawl_records(spark, base_dir)
     return (
-        encode_records(crawls, WEBSITES_TOPIC)
-        .unionByName(encode_records(cards.select("article_id", "website_id", "article_title", "article_url"), ARTICLES_TOPIC))
-        .unionByName(encode_records(words, WORDS_TOPIC))
-        .unionByName(encode_records(occurrences, OCCURRENCES_TOPIC))
+        encode_records(records["websites"], WEBSITES_TOPIC)
+        .unionByName(encode_records(records["articles"], ARTICLES_TOPIC))
+        .unionByName(encode_records(records["words"], WORDS_TOPIC))
+        .unionByName(encode_records(records["occurrences"], OCCURRENCES_TOPIC))
     )
 
 
