@@ -11,6 +11,10 @@ TABLES = ["feed_messages", "trend_changelog", "stored_articles", "stored_occurre
 
 CASES = [
     (trends.word_trends, trends.WORD_TRENDS_SQL),
+    (trends.hourly_word_trends, trends.HOURLY_WORD_TRENDS_SQL),
+    (trends.daily_word_counts, trends.DAILY_WORD_COUNTS_SQL),
+    (trends.word_article_mentions, trends.WORD_ARTICLE_MENTIONS_SQL),
+    (trends.cross_site_words_hourly, trends.CROSS_SITE_WORDS_HOURLY_SQL),
     (changelog.current_trend_counts, changelog.CURRENT_TREND_COUNTS_SQL),
     (changelog.changelog_audit, changelog.CHANGELOG_AUDIT_SQL),
     (changelog.changelog_daily_totals, changelog.CHANGELOG_DAILY_TOTALS_SQL),
@@ -45,7 +49,7 @@ def rows_of(records):
     return sorted((tuple(normalize(v) for v in r) for r in records), key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_root, folder, job, sql):
     base = f"{data_root}/{folder}"

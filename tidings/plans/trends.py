@@ -27,25 +27,64 @@ def word_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.window_counts(occurrence_messages(spark, base_dir, ("word_id", "timestamp")))
 
 
-# DuckDB statement computing word_trends over the feed_messages table.
-WORD_TRENDS_SQL = """
-WITH msg AS (
+# DuckDB common table expression: decoded occurrence messages, one row per message.
+OCCURRENCE_MESSAGES_CTE = """
+msg AS (
   SELECT DISTINCT ON (topic, topic_partition, msg_offset)
          CASE WHEN json_valid(decode(value)) THEN json_extract_string(decode(value), '$.word_id') END AS word_id,
+         CASE WHEN json_valid(decode(value)) THEN json_extract_string(decode(value), '$.website_id') END AS website_id,
+         CASE WHEN json_valid(decode(value)) THEN json_extract_string(decode(value), '$.article_id') END AS article_id,
          CASE WHEN json_valid(decode(value))
               THEN try_cast(json_extract_string(decode(value), '$.timestamp') AS TIMESTAMPTZ) END AS ts
   FROM feed_messages
   WHERE topic = 'news-occurrences'
-)
+), counted AS (SELECT * FROM msg WHERE ts IS NOT NULL AND word_id IS NOT NULL)
+"""
+
+# DuckDB statement computing word_trends over the feed_messages table.
+WORD_TRENDS_SQL = f"""
+WITH {OCCURRENCE_MESSAGES_CTE}
 SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS window_start,
        time_bucket(INTERVAL 10 MINUTE, ts) + INTERVAL 10 MINUTE AS window_end,
        word_id,
        count(*) AS total_occurrences
-FROM msg
-WHERE ts IS NOT NULL AND word_id IS NOT NULL
+FROM counted
 GROUP BY ALL
 """
 
+# DuckDB statement computing hourly_word_trends over the feed_messages table.
+HOURLY_WORD_TRENDS_SQL = f"""
+WITH {OCCURRENCE_MESSAGES_CTE}
+SELECT date_trunc('hour', ts) AS hour_start, word_id, count(*) AS total_occurrences
+FROM counted GROUP BY ALL
+"""
+
+# DuckDB statement computing daily_word_counts over the feed_messages table.
+DAILY_WORD_COUNTS_SQL = f"""
+WITH {OCCURRENCE_MESSAGES_CTE}
+SELECT CAST(ts AS DATE) AS day, word_id, count(*) AS occurrences,
+       count(DISTINCT article_id) AS articles, count(DISTINCT website_id) AS sites
+FROM counted GROUP BY ALL
+"""
+
+# DuckDB statement computing word_article_mentions over the feed_messages table.
+WORD_ARTICLE_MENTIONS_SQL = f"""
+WITH {OCCURRENCE_MESSAGES_CTE}
+SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS window_start, word_id,
+       count(DISTINCT article_id) AS articles, count(DISTINCT website_id) AS sites,
+       count(*) AS total_occurrences
+FROM counted GROUP BY ALL
+"""
+
+# DuckDB statement computing cross_site_words_hourly over the feed_messages table.
+CROSS_SITE_WORDS_HOURLY_SQL = f"""
+WITH {OCCURRENCE_MESSAGES_CTE}
+SELECT date_trunc('hour', ts) AS hour_start, word_id,
+       count(DISTINCT website_id) AS sites, count(*) AS total_occurrences
+FROM counted WHERE website_id IS NOT NULL GROUP BY ALL
+HAVING count(DISTINCT website_id) >= 3
+"""
+
 
 def first_seen_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each occurrence counted once, at its first delivery, per word and window."""
