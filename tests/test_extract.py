@@ -69,7 +69,7 @@ RULES = [
     ("p", "block_url", "/dagens-namn/"),
     ("l", "ad_label", "annons"),
     ("l", "promotion_label", "erbjudande"),
-    ("l", "promotion_label", "omni mer"),
+    ("l", "promotion_label", "nyhetsflödet mer"),
 ]
 CARD_COLS = (
     "site string, layout string, card int, title string, fallback_title string, prefix string, "
@@ -127,7 +127,7 @@ def test_label_rules(spark):
     def card(i, ad, promo):
         return ("l", "labelled_card", i, "T", None, None, None, ad, promo, "/x")
 
-    rows = [card(1, None, None), card(2, "Annonser", "Omni"), card(3, "Annons", None), card(4, None, "Erbjudande"), card(5, None, "Omni Mer")]
+    rows = [card(1, None, None), card(2, "Annonser", "Nyhetsflödet"), card(3, "Annons", None), card(4, None, "Erbjudande"), card(5, None, "Nyhetsflödet Mer")]
     assert kept(spark, rows) == [1, 2]
 
 

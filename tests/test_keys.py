@@ -42,7 +42,7 @@ def test_keys_match_python_hash(spark):
     import hashlib
     import uuid
 
-    def reference(text):
+    def python_key(text):
         digest = bytearray(hashlib.sha256(text.encode("utf-8")).digest()[:16])
         digest[6] = (digest[6] & 0x0F) | 0x40
         digest[8] = (digest[8] & 0x3F) | 0x80
@@ -51,7 +51,7 @@ def test_keys_match_python_hash(spark):
     texts = [f"word:{w}" for w in ["a", "ö", "🙂", "x" * 300, "25", "-"]]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(content_id(F.col("t"))).collect()]
-    assert got == [reference(t) for t in texts]
+    assert got == [python_key(t) for t in texts]
     assert all(UUID4.match(g) for g in got)
 
 
