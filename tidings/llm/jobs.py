@@ -7,7 +7,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidings.llm import byte_pairs, decontaminate, language, near_duplicates
+from tidings.llm import (
+    byte_pairs,
+    decontaminate,
+    divergence,
+    language,
+    licenses,
+    near_duplicates,
+    shared_lines,
+    unigram_counts,
+)
 from tidings.sources.tables import read_table
 
 
@@ -38,3 +47,24 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's BPE ids and of the text decoded from them."""
     vocabulary = byte_pairs.read_vocabulary(tokenizer_file("byte_bpe_50k.json"))
     return byte_pairs.round_trip(read_table(spark, base_dir, "documents"), vocabulary)
+
+
+def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many tokens every document has under a unigram vocabulary."""
+    scores = unigram_counts.piece_scores(tokenizer_file("piece_bpe_32k.model"))
+    return unigram_counts.token_counts(read_table(spark, base_dir, "documents"), scores)
+
+
+def shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    return shared_lines.without_shared_blocks(read_table(spark, base_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document judged by its repeats and its distance from its language."""
+    return divergence.quality_verdicts(read_table(spark, base_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence notices in every document."""
+    return licenses.license_notices(read_table(spark, base_dir, "documents"))
