@@ -132,7 +132,8 @@ def candidate_pairs(postings: DataFrame, sets: DataFrame, path: str) -> tuple[Da
         .groupBy("doc_id")
         .agg(F.sum("size").alias("weight"))
     )
-    long = long.join(central, "doc_id").join(crowd.drop("signature"), "doc_id")
+    long.join(central, "doc_id").join(crowd.drop("signature"), "doc_id").write.parquet(f"{path}-long")
+    long = postings.sparkSession.read.parquet(f"{path}-long")
 
     def first(order: str) -> DataFrame:
         rank = F.expr(f"row_number() over (partition by posting order by {order})")
@@ -241,7 +242,11 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     sets = (
         signed.where("set_key is not null")
         .groupBy("set_key")
-        .agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+        .agg(
+            F.min_by("signature", "doc_id").alias("signature"),
+            F.min("doc_id").alias("doc_id"),
+            F.first("n_shingles").alias("n_shingles"),
+        )
     )
     sets.write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
@@ -252,12 +257,18 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
 
     enough = F.col("collisions") >= match_threshold(percent)
     merged, skipped = candidate_pairs(coordinate_postings(sets, PREFIX), sets, f"{work}/postings")
+    merged = saved(count_collisions(merged, sets).where(enough), "merged")
     skipped = saved(count_collisions(skipped, sets), "skipped")
-    rest = remainder_postings(home_pivots(skipped), documents, width)
+    # Later steps read only the texts of documents that met a similar one.
+    met = merged.union(skipped).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id", "left_semi")
+    texts = saved(texts, "texts")
+    rest = remainder_postings(home_pivots(skipped), texts, width)
     again = candidate_pairs(rest, sets, f"{work}/remainders")
-    pairs = count_collisions(merged.union(again[0]).union(again[1]), sets).union(skipped)
-    pairs = pairs.where(enough).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = similar_pairs(saved(pairs.distinct(), "matches"), documents, width, percent)
+    again = count_collisions(again[0].union(again[1]), sets)
+    pairs = merged.union(skipped).union(again).where(enough)
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    links = similar_pairs(saved(pairs.distinct(), "matches"), texts, width, percent)
     groups = connected_components(links, work)
 
     named = (
