@@ -1,8 +1,8 @@
-
+import xml.etree.ElementTree as ET
 
 import pytest
 
-from tidings.operators.extract import extract_cards, page_cards, select_headlines
+from tidings.operators.extract import LAYOUTS, extract_cards, page_cards, select_field, select_headlines
 
 # Minimal pages laid out like each site layout; not copies of real sites.
 WRAP = {
@@ -167,3 +167,10 @@ def test_crawl_records_are_consistent(spark, data_root):
     assert occ.count() == words.count()
     assert words.where(F.col("word_id") != word_id("word_text")).count() == 0
     assert occ.join(arts.select("article_id").distinct(), "article_id", "left_anti").count() == 0
+
+
+def test_prefix_and_title_in_separate_headings():
+    layout, spec = next((n, s) for n, s in LAYOUTS.items() if "title_nodes" in s)
+    card = ET.fromstring("<a><h2>Ledare:</h2><h2>A title</h2></a>")
+    assert select_field(card, (".//h2", "texts")) == ["Ledare:", "A title"]
+    assert spec["title_nodes"][1] == "texts", layout

@@ -118,3 +118,19 @@ def test_article_titles_round_trip_untrimmed(spark):
     )
     back = decode_messages(as_feed, fields=["article_title"]).first()
     assert back.article_title == "  Räntan stiger \n"
+
+
+def test_text_after_an_object_and_times_without_a_date(spark):
+    rows = [
+        ("news-words", '{"word_id":"a","word_text":"b"} trailing'),
+        ("news-words", '{"word_id":"a","word_text":"b"} \n'),
+        ("news-occurrences", '{"occurrence_id":"o","timestamp":"12:30"}'),
+    ]
+    frame = feed(spark, rows)
+    assert [r.reason for r in classify_messages(frame).orderBy("msg_offset", "topic").collect()] == [
+        "unreadable",
+        None,
+        "missing_fields",
+    ]
+    out = decode_messages(frame).orderBy("msg_offset").collect()
+    assert out[0].word_id is None and out[1].word_id == "a" and out[2].timestamp is None

@@ -158,6 +158,9 @@ def _all_texts(el: ET.Element) -> list[str]:
 
 def select_field(card: ET.Element, spec: tuple[str, str]):
     path, take = spec
+    if take == "texts":
+        found = [text for el in card.findall(path) for text in _all_texts(el)]
+        return found or None
     if take == "@href+self" or take.endswith("+self"):
         name = take[1:].split("+")[0]
         if name in card.attrib:
@@ -171,8 +174,6 @@ def select_field(card: ET.Element, spec: tuple[str, str]):
             texts = _direct_texts(el)
             if texts:
                 return texts[0]
-        elif take == "texts":
-            return _all_texts(el)
         elif take.startswith("@"):
             if take[1:] in el.attrib:
                 return el.attrib[take[1:]]
@@ -209,17 +210,13 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     """``page_id, card, title, fallback_title, prefix, title_nodes, ad_label,
     promotion_label, article_url`` for pages with ``page_id, layout, html``.
 
-    Only the three needed columns enter Python.  When the scan yields fewer
-    tasks than the cluster has cores (a small table stored as one row group),
-    pages are spread first so parsing uses every core.
+    Only the three needed columns enter Python.  Stored copies of a page are
+    parsed once; dropping them also spreads the pages over the tasks.
     """
     # Ship this module's parsing code with the task, so executors need no copy
     # of the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    slim = pages.select("page_id", "layout", "html")
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if slim.rdd.getNumPartitions() < cores:
-        slim = slim.repartition(cores)
+    slim = pages.select("page_id", "layout", "html").dropDuplicates(["page_id"])
     return slim.mapInPandas(_parse_batches, CARD_SCHEMA)
 
 

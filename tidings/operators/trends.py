@@ -12,7 +12,7 @@ map-side, so frequent words do not skew the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.time import WINDOW, day_of, hour_of
@@ -23,14 +23,6 @@ def counted(occurrences: DataFrame) -> DataFrame:
     return occurrences.where(F.col("timestamp").isNotNull() & F.col("word_id").isNotNull())
 
 
-def with_window(occurrences: DataFrame, width: str = WINDOW) -> DataFrame:
-    """Add ``window_start`` and ``window_end`` of the epoch-aligned tumbling window."""
-    w = F.window("timestamp", width)
-    return occurrences.withColumn("_w", w).withColumn("window_start", F.col("_w.start")).withColumn(
-        "window_end", F.col("_w.end")
-    ).drop("_w")
-
-
 def window_counts(occurrences: DataFrame, width: str = WINDOW, name: str = "total_occurrences") -> DataFrame:
     """Rows per word and tumbling window: ``window_start, window_end, word_id, <name>``."""
     w = F.window("timestamp", width)
@@ -55,13 +47,21 @@ def hourly_counts(occurrences: DataFrame) -> DataFrame:
     )
 
 
+def _per_article(occurrences: DataFrame, bucket: Column) -> DataFrame:
+    """Rows ``n`` per time bucket, word, article and site.  Distinct counts copy
+    their input for each counted column, so they start from these fewer rows."""
+    return occurrences.groupBy(bucket, "word_id", "article_id", "website_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
 def daily_counts(occurrences: DataFrame) -> DataFrame:
     """Per UTC day and word: messages, distinct articles and distinct sites."""
     return (
-        counted(occurrences)
-        .groupBy(day_of("timestamp").alias("day"), "word_id")
+        _per_article(counted(occurrences), day_of("timestamp").alias("day"))
+        .groupBy("day", "word_id")
         .agg(
-            F.count(F.lit(1)).alias("occurrences"),
+            F.sum("n").alias("occurrences"),
             F.count_distinct("article_id").alias("articles"),
             F.count_distinct("website_id").alias("sites"),
         )
@@ -70,14 +70,13 @@ def daily_counts(occurrences: DataFrame) -> DataFrame:
 
 def window_mentions(occurrences: DataFrame, width: str = WINDOW) -> DataFrame:
     """Per window and word: distinct articles, distinct sites and all rows."""
-    w = F.window("timestamp", width)
     return (
-        counted(occurrences)
-        .groupBy(w.alias("w"), "word_id")
+        _per_article(counted(occurrences), F.window("timestamp", width).alias("w"))
+        .groupBy("w", "word_id")
         .agg(
             F.count_distinct("article_id").alias("articles"),
             F.count_distinct("website_id").alias("sites"),
-            F.count(F.lit(1)).alias("total_occurrences"),
+            F.sum("n").alias("total_occurrences"),
         )
         .select(F.col("w.start").alias("window_start"), "word_id", "articles", "sites", "total_occurrences")
     )

@@ -15,13 +15,18 @@ from tidings.schemas import (
 )
 from tidings.session import configure
 from tidings.sources.messages import decode_messages, valid_records
-from tidings.sources.tables import read_table, spread_narrow_scan
+from tidings.sources.tables import read_table
 
 
-def feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw message feed, spread over the cores when its scan is narrow."""
+def feed(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
+    """The raw message feed as its scan splits it, or dealt over ``partitions``.
+
+    A feed stored in few row groups scans as few tasks; a number of partitions
+    then spreads the decoding, at the price of a shuffle of all messages.
+    """
     configure(spark)
-    return spread_narrow_scan(read_table(spark, base_dir, "feed_messages"))
+    messages = read_table(spark, base_dir, "feed_messages")
+    return messages.repartition(partitions) if partitions else messages
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

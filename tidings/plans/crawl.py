@@ -68,7 +68,7 @@ def headlines(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("status") == 200) & F.col("html").isNotNull()
     )
     with_layout = pages.join(sites.select("site", "layout"), "site")
-    cards = extract_cards(with_layout).distinct()
+    cards = extract_cards(with_layout)
     page_info = pages.select("page_id", "site", "fetched_at").distinct()
     cards = cards.join(page_info, "page_id").join(sites, "site")
     picked = select_headlines(cards, table(spark, base_dir, "site_rules"))

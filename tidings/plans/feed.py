@@ -27,7 +27,10 @@ from tidings.schemas import (
     WEBSITES_TOPIC,
     WORDS_TOPIC,
 )
+from tidings.session import new_run_dir
 from tidings.sources.messages import classify_messages, decode_messages, valid_records
+from tidings.streaming.keyed import KeyedTable
+from tidings.streaming.loads import keyed_table_for
 
 PUBLISH_ORDER = ["published_at", "topic_partition", "msg_offset"]
 
@@ -67,14 +70,24 @@ def new_articles(feed_df: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def insert_new_articles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows the feed adds to the article table by key; stored rows are never updated.
+    """Append the feed's new articles to the article table by key and return them.
 
-    Appending the result to the table makes a second run return nothing
-    (``tidings.streaming.keyed.KeyedTable`` does the append for loads).
+    Stored rows are never updated.  The table continues ``stored_articles`` in
+    a fresh folder under the shared root.
     """
-    return new_articles(feed(spark, base_dir), table(spark, base_dir, "stored_articles")).select(
-        "article_id", "website_id", "article_title", "article_url"
+    articles = keyed_table_for(
+        spark,
+        ARTICLES_TOPIC,
+        f"{new_run_dir(spark, 'insert-articles')}/articles",
+        table(spark, base_dir, "stored_articles"),
     )
+    return append_new_articles(feed(spark, base_dir), articles, "feed")
+
+
+def append_new_articles(feed_df: DataFrame, articles: KeyedTable, load: str) -> DataFrame:
+    """Append the articles that ``articles`` lacks, as its partition ``load``, and return them."""
+    articles.insert_absent(new_articles(feed_df, articles.read()), load, 0)
+    return articles.spark.read.schema(articles.schema).parquet(articles.partition_path(load, 0))
 
 
 def topic_message_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,10 +194,8 @@ def word_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
 def verify_content_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic, the messages whose stated id differs from the id recomputed from content.
 
-    Each topic is decoded on its own with only the fields its check needs, so
-    a feed stored by topic reads each topic's files once.  Word texts for the
-    occurrence check come from a conditional aggregate over the same word
-    rows, which lets Spark reuse that shuffle instead of reading words twice.
+    Messages are first counted per distinct record, so each record's id is
+    hashed once and a frequent word joins as few rows.
     """
     src = feed(spark, base_dir)
     sites = site_ids(spark, base_dir).select(
@@ -194,18 +205,22 @@ def verify_content_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     def mismatch(stated: str, computed):
         return ~F.col(stated).eqNullSafe(computed)
 
+    def records(topic: str, fields: list[str]) -> DataFrame:
+        decoded = decode_messages(src, [topic], fields)
+        return decoded.groupBy("topic", *fields).agg(F.count(F.lit(1)).alias("n"))
+
     websites = (
-        decode_messages(src, [WEBSITES_TOPIC], ["website_id", "website_url"])
+        records(WEBSITES_TOPIC, ["website_id", "website_url"])
         .where(F.col("website_url").isNotNull())
-        .select("topic", mismatch("website_id", keys.website_id("website_url")).alias("bad"))
+        .select("topic", "n", mismatch("website_id", keys.website_id("website_url")).alias("bad"))
     )
     articles = (
-        decode_messages(src, [ARTICLES_TOPIC], ["article_id", "website_id", "article_url"])
+        records(ARTICLES_TOPIC, ["article_id", "website_id", "article_url"])
         .join(sites, F.col("website_id") == F.col("_site_id"))
-        .select("topic", mismatch("article_id", keys.article_id("_site_url", "article_url")).alias("bad"))
+        .select("topic", "n", mismatch("article_id", keys.article_id("_site_url", "article_url")).alias("bad"))
     )
     words = (
-        decode_messages(src, [WORDS_TOPIC], ["word_id", "word_text"])
+        records(WORDS_TOPIC, ["word_id", "word_text"])
         .where(F.col("word_text").isNotNull())
         .withColumn("bad", mismatch("word_id", keys.word_id("word_text")))
     )
@@ -216,18 +231,19 @@ def verify_content_ids(spark: SparkSession, base_dir: str) -> DataFrame:
         .withColumnRenamed("word_id", "_wid")
     )
     occurrences = (
-        decode_messages(src, [OCCURRENCES_TOPIC], ["occurrence_id", "word_id", "website_id", "article_id"])
+        records(OCCURRENCES_TOPIC, ["occurrence_id", "word_id", "website_id", "article_id"])
         .where(F.col("article_id").isNotNull())
         .join(sites, F.col("website_id") == F.col("_site_id"))
         .join(texts, F.col("word_id") == F.col("_wid"))
         .select(
             "topic",
+            "n",
             mismatch("occurrence_id", keys.occurrence_id("_text", "_site_url", "article_id")).alias("bad"),
         )
     )
-    checked = websites.unionByName(articles).unionByName(words.select("topic", "bad")).unionByName(occurrences)
+    checked = websites.unionByName(articles).unionByName(words.select("topic", "n", "bad")).unionByName(occurrences)
     counts = checked.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("checked"), F.count_if("bad").alias("mismatched")
+        F.sum("n").alias("checked"), F.sum(F.when(F.col("bad"), F.col("n"))).alias("mismatched")
     )
     topics = spark.createDataFrame([(t,) for t in KNOWN_TOPICS], "topic string")
     return topics.join(counts, "topic", "left").select(

@@ -257,7 +257,7 @@ def site_top_words_daily(spark: SparkSession, base_dir: str, k: int = 5) -> Data
 def new_words_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words first seen in the feed that the stored occurrence table never had."""
     first = _counted(spark, base_dir).groupBy("word_id").agg(F.min("timestamp").alias("first_seen"))
-    stored = table(spark, base_dir, "stored_occurrences").select("word_id")
+    stored = table(spark, base_dir, "stored_occurrences").select("word_id").distinct()
     fresh = first.join(stored, "word_id", "left_anti")
     return fresh.join(word_texts(spark, base_dir), "word_id", "left").select(
         day_of("first_seen").alias("day"), "word_id", "first_seen", "word_text"

@@ -65,6 +65,7 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -
     parsed_rows = messages.select(
         *keep,
         F.col("value").isNull().alias("null_value"),
+        (~F.col("value").cast("string").rlike(r"\}\s*\z")).alias("trailing"),
         F.inline(F.array(F.struct(parsed_struct.alias("_json")))),
     )
     parsed = F.col("_json")
@@ -72,11 +73,14 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -
     for field in fields:
         raw = parsed[field]
         if field in TIMESTAMP_FIELDS:
-            raw = raw.try_cast("timestamp")
-        out.append(F.when(F.col("topic").isin(*_topics_with(field)), raw).alias(field))
+            # A time without a date would become a time of today.
+            raw = F.when(~raw.rlike(r"^\s*T?\d{1,2}:"), raw).try_cast("timestamp")
+        own = F.col("topic").isin(*_topics_with(field)) & ~F.col("trailing")
+        out.append(F.when(own, raw).alias(field))
     # A value that is not a JSON object parses to a null struct (for example
-    # the literal null) or fills the corrupt-record field.
-    not_object = parsed.isNull() | parsed[_CORRUPT].isNotNull()
+    # the literal null) or fills the corrupt-record field.  The parser ignores
+    # text after an object.
+    not_object = parsed.isNull() | parsed[_CORRUPT].isNotNull() | F.col("trailing")
     out.append((~F.col("null_value") & not_object).alias("unreadable"))
     out.append(F.col("null_value"))
     return parsed_rows.select(*out)

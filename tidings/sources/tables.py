@@ -30,18 +30,3 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
-
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A small table written as one row group scans as one task, so the per-row
-    work after it (JSON decoding, HTML parsing) would run on one core.  Large
-    tables scan as many tasks and pass through unchanged, so no shuffle is
-    added where the data is big.  Filters and column pruning still reach the
-    scan below the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
