@@ -2,7 +2,7 @@
 
 ``dropDuplicates`` keeps an arbitrary row per key.  Where the choice matters
 (first sighting of a key), the row is chosen by an explicit order with
-``min(struct(order..., payload...))``.  That is an ordinary hash aggregate:
+``min(struct(order..., payload...))``.  That is an ordinary aggregate:
 Spark combines map-side before the shuffle, so a key holding a large share of
 the rows costs one partial row per task, not a skewed partition.
 """
