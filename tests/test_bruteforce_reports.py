@@ -3,12 +3,16 @@ Python's json module, independently of the Spark decoder)."""
 
 import datetime as dt
 import json
+import re
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from tidings.plans import feed as jobs
+from tidings.plans import store, trends
 
 FIELDS = {
     "news-websites": ["website_id", "website_name", "website_url"],
@@ -207,13 +211,11 @@ def test_verify_content_ids(spark, base, messages):
     assert got == counts
 
 
-def test_title_quality_report(spark, base, messages):
-    import re
+def tokens(title):
+    return re.sub(r"[^\w\s-]", "", (title or "").strip().lower()).split()
 
-    def tokens(t):
-        t = (t or "").strip().lower()
-        return re.sub(r"[^\w\s-]", "", t).split()
 
+def test_title_quality_report(spark, base, messages):
     arts = messages[(messages.topic == "news-articles") & messages.website_id.notna()]
     want = {}
     for site, g in arts.groupby("website_id"):
@@ -259,3 +261,59 @@ def test_quarantine_reasons(spark, base):
         for r in jobs.quarantine_invalid_messages(spark, base).collect()
     }
     assert got == want
+
+
+@pytest.fixture(scope="module")
+def crawl_of(messages):
+    """The start of a site's latest crawl at or before a time, or None."""
+    starts = defaultdict(set)
+    for r in messages[(messages.topic == "news-websites") & messages.website_id.notna()].itertuples():
+        starts[r.website_id].add(r.published_at)
+    return lambda site, time: max((s for s in starts[site] if s <= time), default=None)
+
+
+def test_headline_lifetimes(spark, base, messages, crawl_of):
+    keys = ["website_id", "article_id", "article_title"]
+    listed = defaultdict(list)
+    for r in messages[messages.topic == "news-articles"].dropna(subset=keys).itertuples():
+        if crawl := crawl_of(r.website_id, r.published_at):
+            listed[r.website_id, r.article_id, r.article_title].append(crawl)
+    want = {
+        k: (min(v), max(v), (max(v) - min(v)).total_seconds() / 3600, len(set(v)), len(v), (len(v) - 1) * len(tokens(k[2])))
+        for k, v in listed.items()
+    }
+    rows = [tuple(r) for r in jobs.headline_lifetimes(spark, base).collect()]
+    got = {r[:3]: r[3:] for r in rows}
+    assert len(got) == len(rows) and got.keys() == want.keys()
+    for k, values in want.items():
+        assert got[k][:2] + got[k][3:] == values[:2] + values[3:]
+        assert got[k][2] == pytest.approx(values[2])
+
+
+def test_crawl_adjusted_trends(spark, base, messages, crawl_of):
+    holders, counted = defaultdict(set), defaultdict(set)
+    occurrences = messages[messages.topic == "news-occurrences"]
+    for r in occurrences.dropna(subset=["timestamp", "word_id", "website_id"]).itertuples():
+        if crawl := crawl_of(r.website_id, r.published_at):
+            holders[r.website_id, crawl.date(), r.word_id].add(crawl)
+            counted[r.website_id, crawl.date()].add(crawl)
+    want = {k: (len(v), len(counted[k[:2]]), len(v) / len(counted[k[:2]])) for k, v in holders.items()}
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in trends.crawl_adjusted_trends(spark, base).collect()}
+    assert got == want
+
+
+def test_related_words(spark, base, messages):
+    valid = messages[messages.topic == "news-articles"].dropna(subset=FIELDS["news-articles"])
+    first = valid.sort_values(["published_at", "topic_partition", "msg_offset"]).drop_duplicates("article_id")
+    stored = pq.read_table(f"{base}/stored_articles.parquet").column("article_title").to_pylist()
+    titles = stored + list(first[~first.article_id.isin(stored_ids(base))].article_title)
+    words = [sorted(set(tokens(t)), key=str.encode) for t in titles]
+    holding = Counter(w for title in words for w in title)
+    shared = Counter(pair for title in words for pair in combinations(title, 2))
+    want = {
+        (a, b): (n, n * len(titles) / (holding[a] * holding[b]))
+        for (a, b), n in shared.items()
+        if n >= 5 and n * len(titles) > holding[a] * holding[b]
+    }
+    got = {(r.word_a, r.word_b): (r.shared_articles, r.lift) for r in store.related_words(spark, base).collect()}
+    assert want and got == want

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tidings.functions import keys, text
 from tidings.functions.time import day_of, seconds_between
+from tidings.operators.crawls import crawl_pauses, crawl_starts, with_crawl
 from tidings.operators.dedup import first_per_key
 from tidings.operators.keyed import absent_rows
 from tidings.plans.common import (
@@ -126,7 +126,9 @@ FROM feed_messages GROUP BY topic, topic_partition
 
 def message_duplication_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic: rows, messages, exact repeats, distinct values and null values."""
-    per_msg = feed(spark, base_dir).groupBy(*IDENTITY, "value").agg(F.count(F.lit(1)).alias("copies"))
+    # A digest stands for the value, so that no shuffle moves whole messages.
+    digest = F.unhex(F.sha2("value", 256)).alias("value")
+    per_msg = feed(spark, base_dir).groupBy(*IDENTITY, digest).agg(F.count(F.lit(1)).alias("copies"))
     return per_msg.groupBy("topic").agg(
         F.sum("copies").alias("row_total"),
         F.count(F.lit(1)).alias("messages"),
@@ -255,17 +257,45 @@ def verify_content_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def crawl_gaps(spark: SparkSession, base_dir: str, min_hours: float = 2.0) -> DataFrame:
     """Pauses over ``min_hours`` between consecutive crawls (website messages) of a site."""
-    crawls = website_messages(spark, base_dir).where(F.col("website_id").isNotNull())
-    w = Window.partitionBy("website_id").orderBy("published_at")
-    gaps = crawls.select(
-        "website_id",
-        F.lag("published_at").over(w).alias("gap_start"),
-        F.col("published_at").alias("gap_end"),
-    )
+    gaps = crawl_pauses(crawl_starts(website_messages(spark, base_dir)))
     hours = seconds_between(F.col("gap_end"), F.col("gap_start")) / 3600.0
     return gaps.withColumn("gap_hours", hours).where(F.col("gap_hours") > min_hours)
 
 
+def headline_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long and in how many crawls each headline was listed, and how many word
+    counts its repeats added.
+
+    An edited headline is a new one.  Messages sent before their site's first
+    crawl belong to none and are left out.
+    """
+    articles = article_messages(spark, base_dir, ("website_id", "article_id", "article_title"))
+    shown = with_crawl(
+        articles.dropna(subset=["website_id", "article_id", "article_title"]),
+        crawl_starts(website_messages(spark, base_dir)),
+    )
+    per_crawl = shown.groupBy("website_id", "article_id", "article_title", "crawl").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    listed = per_crawl.groupBy("website_id", "article_id", "article_title").agg(
+        F.min("crawl").alias("first_crawl"),
+        F.max("crawl").alias("last_crawl"),
+        F.count(F.lit(1)).alias("crawls"),
+        F.sum("n").alias("messages"),
+    )
+    return listed.select(
+        "website_id",
+        "article_id",
+        "article_title",
+        "first_crawl",
+        "last_crawl",
+        (seconds_between(F.col("last_crawl"), F.col("first_crawl")) / 3600.0).alias("hours_listed"),
+        "crawls",
+        "messages",
+        ((F.col("messages") - 1) * F.size(text.tokenize_title("article_title"))).alias("extra_counts"),
+    )
+
+
 def site_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site and day of delivery: crawls, article messages, distinct and unseen articles."""
     day = day_of("published_at").alias("day")

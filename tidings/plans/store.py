@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidings.functions import keys, text
 from tidings.functions.time import day_of
-from tidings.plans.common import article_messages, site_ids, table
+from tidings.plans.common import article_messages, feed, site_ids, table
+from tidings.plans.feed import new_articles
 from tidings.schemas import ARTICLES_TOPIC, OCCURRENCES_TOPIC
 from tidings.session import new_run_dir
 from tidings.sources.messages import encode_records
@@ -155,3 +156,42 @@ def republish_stored_records(spark: SparkSession, base_dir: str) -> DataFrame:
     target = new_run_dir(spark, "republish")
     publish_to_folders(stored_messages(spark, base_dir), target)
     return spark.read.text(target).select("topic", "value")
+
+
+def related_words(spark: SparkSession, base_dir: str, least: int = 5) -> DataFrame:
+    """Pairs of words that at least ``least`` headlines share, and more than chance would give.
+
+    ``lift`` compares the headlines with both words to what independent words
+    would have.  Words in fewer than ``least`` headlines are dropped before any
+    pair is made, and pairs are made within one title only.
+    """
+    stored = table(spark, base_dir, "stored_articles").select("article_id", "article_title")
+    added = new_articles(feed(spark, base_dir), stored).select("article_id", "article_title")
+    articles = stored.unionByName(added)
+    words = articles.select(
+        "article_id", F.explode(F.array_distinct(text.tokenize_title("article_title"))).alias("word")
+    )
+    known = words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    titles = (
+        words.join(known, "word")
+        .groupBy("article_id")
+        .agg(F.sort_array(F.collect_set(F.struct("word", "n"))).alias("words"))
+    )
+    pairs = titles.select("words", F.posexplode("words").alias("at", "a")).select(
+        "a", F.explode(F.expr("slice(words, at + 2, size(words))")).alias("b")
+    )
+    shared = (
+        pairs.groupBy("a", "b").agg(F.count("*").alias("shared_articles")).where(F.col("shared_articles") >= least)
+    )
+    expected = F.col("a.n") * F.col("b.n")
+    found = F.col("shared_articles") * F.col("articles")
+    return (
+        shared.withColumn("articles", articles.agg(F.count("*")).scalar())
+        .where(found > expected)
+        .select(
+            F.col("a.word").alias("word_a"),
+            F.col("b.word").alias("word_b"),
+            "shared_articles",
+            (found / expected).alias("lift"),
+        )
+    )

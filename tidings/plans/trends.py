@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tidings.functions.time import day_of, hour_of
 from tidings.operators import changelog as changelog_ops
 from tidings.operators import trends as ops
+from tidings.operators.crawls import crawl_starts, with_crawl
 from tidings.operators.ranking import top_per_group, with_previous_window, with_trailing_mean
-from tidings.plans.common import occurrence_messages, site_ids, table, word_texts
+from tidings.plans.common import occurrence_messages, site_ids, table, website_messages, word_texts
 from tidings.schemas import OCCURRENCES_TOPIC
 from tidings.sources.messages import valid_records
 
@@ -264,6 +265,39 @@ def new_words_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def crawl_adjusted_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per site, day and word: the share of the site's crawls that show the word.
+
+    Unlike plain counts, this doesn't grow when a site is crawled more often.
+    Repeats of a word within a crawl add nothing, and crawls without any word
+    don't count.
+    """
+    words = occurrence_messages(spark, base_dir, ("timestamp", "word_id", "website_id")).dropna(
+        subset=["timestamp", "word_id", "website_id"]
+    )
+    shown = (
+        with_crawl(words, crawl_starts(website_messages(spark, base_dir)))
+        .select("website_id", "crawl", "word_id")
+        .distinct()
+        .withColumn("day", day_of("crawl"))
+    )
+    starts = shown.select("website_id", "day", "crawl").distinct()
+    crawls = starts.groupBy("website_id", "day").agg(F.count("*").alias("crawls"))
+    return (
+        shown.groupBy("website_id", "day", "word_id")
+        .agg(F.count("*").alias("crawls_with_word"))
+        .join(crawls, ["website_id", "day"])
+        .select(
+            "website_id",
+            "day",
+            "word_id",
+            "crawls_with_word",
+            "crawls",
+            (F.col("crawls_with_word") / F.col("crawls")).alias("share"),
+        )
+    )
+
+
 def approx_distinct_words_hourly(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct words per hour (relative standard error ``rsd``)."""
     return (
