@@ -330,44 +330,37 @@ def site_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def edited_headlines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Articles seen with two or more distinct titles across messages and the store."""
-    msgs = article_messages(spark, base_dir, ("article_id", "article_title")).where(
-        F.col("article_id").isNotNull() & F.col("article_title").isNotNull()
-    )
-    # Earliest and latest delivery; ties on the time go to the smallest
-    # partition and offset in both cases, hence the negated tie-breakers.
-    ends = msgs.groupBy("article_id").agg(
-        F.min(F.struct(*PUBLISH_ORDER, "article_title")).alias("_first"),
-        F.max(
-            F.struct(
-                "published_at",
-                (-F.col("topic_partition")).alias("p"),
-                (-F.col("msg_offset")).alias("o"),
-                "article_title",
-            )
-        ).alias("_last"),
+    """Articles seen with two or more distinct titles across messages and the store.
+
+    Titles are first summed up one by one, then per article, so each message is
+    decoded and moved once.
+    """
+    # Ties on the time go to the smallest partition and offset for the first
+    # and the last title, hence the negated tie-breakers.
+    last = F.struct(
+        "published_at", (-F.col("topic_partition")).alias("p"), (-F.col("msg_offset")).alias("o")
+    )
+    sent = article_messages(spark, base_dir, ("article_id", "article_title")).select(
+        "article_id", "article_title", F.struct(*PUBLISH_ORDER).alias("first"), last.alias("last")
     )
     stored = table(spark, base_dir, "stored_articles").select(
-        "article_id", F.col("article_title").alias("stored_title")
+        "article_id", "article_title", F.lit(True).alias("stored")
     )
-    seen_stored = stored.join(ends.select("article_id"), "article_id", "left_semi")
     titles = (
-        msgs.select("article_id", "article_title")
-        .unionByName(seen_stored.select("article_id", F.col("stored_title").alias("article_title")))
-        .groupBy("article_id")
-        .agg(F.count_distinct("article_title").alias("distinct_titles"))
-        .where(F.col("distinct_titles") >= 2)
+        sent.unionByName(stored, allowMissingColumns=True)
+        .dropna(subset=["article_id", "article_title"])
+        .groupBy("article_id", "article_title")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("stored").alias("stored"))
     )
     return (
-        titles.join(ends, "article_id")
-        .join(seen_stored, "article_id", "left")
-        .select(
-            "article_id",
-            "stored_title",
-            "distinct_titles",
-            F.col("_first.article_title").alias("first_title"),
-            F.col("_last.article_title").alias("last_title"),
+        titles.groupBy("article_id")
+        .agg(
+            F.max(F.when(F.col("stored"), F.col("article_title"))).alias("stored_title"),
+            F.count(F.lit(1)).alias("distinct_titles"),
+            F.min_by("article_title", "first").alias("first_title"),
+            F.max_by("article_title", "last").alias("last_title"),
         )
+        .where((F.col("distinct_titles") >= 2) & F.col("first_title").isNotNull())
     )
 
 

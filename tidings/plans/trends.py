@@ -16,6 +16,7 @@ from tidings.operators.crawls import crawl_starts, with_crawl
 from tidings.operators.ranking import top_per_group, with_previous_window, with_trailing_mean
 from tidings.plans.common import occurrence_messages, site_ids, table, website_messages, word_texts
 from tidings.schemas import OCCURRENCES_TOPIC
+from tidings.session import new_run_dir
 from tidings.sources.messages import valid_records
 
 
@@ -176,9 +177,12 @@ def word_series_filled(spark: SparkSession, base_dir: str, k: int = 20) -> DataF
     """Complete 10-minute series, zeros included, for the ``k`` most frequent words.
 
     The span is the first to the last window of the whole feed.  Only two
-    timestamps reach the driver; each chosen word expands its own series.
+    timestamps reach the driver; each chosen word expands its own series.  The
+    counts are written once, and span, words and series are taken from them.
     """
-    counts = word_trends(spark, base_dir)
+    path = new_run_dir(spark, "word-series")
+    word_trends(spark, base_dir).write.parquet(path)
+    counts = spark.read.parquet(path)
     span = counts.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
     if span is None or span["lo"] is None:
         return counts.select("word_id", "window_start", "total_occurrences").limit(0)
