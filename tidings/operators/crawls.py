@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidings.functions.time import day_of
+from tidings.functions.time import day_of, seconds_between
 
 
 def crawl_starts(websites: DataFrame) -> DataFrame:
@@ -62,3 +62,9 @@ def crawl_pauses(crawls: DataFrame) -> DataFrame:
         )
         .where("gap_start is not null")
     )
+
+
+def long_pauses(pauses: DataFrame, min_hours: float) -> DataFrame:
+    """The pauses over ``min_hours``, with their length ``gap_hours``."""
+    hours = seconds_between(F.col("gap_end"), F.col("gap_start")) / 3600.0
+    return pauses.withColumn("gap_hours", hours).where(F.col("gap_hours") > min_hours)

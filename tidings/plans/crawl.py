@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.time import day_of
 from tidings.plans.common import table
+from tidings.sources.publish import record_messages
 
 
 def crawl_health(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,20 +149,7 @@ def build_occurrences(spark: SparkSession, base_dir: str) -> DataFrame:
     return crawl_records(spark, base_dir)["occurrences"]
 
 
-def crawl_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The four record types as ``(topic, value)`` messages routed to their topics."""
-    from tidings.schemas import ARTICLES_TOPIC, OCCURRENCES_TOPIC, WEBSITES_TOPIC, WORDS_TOPIC
-    from tidings.sources.messages import encode_records
-
-    records = crawl_records(spark, base_dir)
-    return (
-        encode_records(records["websites"], WEBSITES_TOPIC)
-        .unionByName(encode_records(records["articles"], ARTICLES_TOPIC))
-        .unionByName(encode_records(records["words"], WORDS_TOPIC))
-        .unionByName(encode_records(records["occurrences"], OCCURRENCES_TOPIC))
-    )
-
-
 def crawl_listing_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Entry point of the crawler: stored listing pages to messages on the four topics."""
-    return crawl_messages(spark, base_dir)
+    """Entry point of the crawler: stored listing pages to ``(topic, value)`` messages
+    on the four topics."""
+    return record_messages(crawl_records(spark, base_dir))

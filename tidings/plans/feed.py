@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions import keys, text
 from tidings.functions.time import day_of, seconds_between
-from tidings.operators.crawls import crawl_pauses, crawl_starts, with_crawl
+from tidings.operators.crawls import crawl_pauses, crawl_starts, long_pauses, with_crawl
 from tidings.operators.dedup import first_per_key
 from tidings.operators.keyed import absent_rows
 from tidings.plans.common import (
@@ -257,9 +257,7 @@ def verify_content_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def crawl_gaps(spark: SparkSession, base_dir: str, min_hours: float = 2.0) -> DataFrame:
     """Pauses over ``min_hours`` between consecutive crawls (website messages) of a site."""
-    gaps = crawl_pauses(crawl_starts(website_messages(spark, base_dir)))
-    hours = seconds_between(F.col("gap_end"), F.col("gap_start")) / 3600.0
-    return gaps.withColumn("gap_hours", hours).where(F.col("gap_hours") > min_hours)
+    return long_pauses(crawl_pauses(crawl_starts(website_messages(spark, base_dir))), min_hours)
 
 
 def headline_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:

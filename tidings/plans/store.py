@@ -9,9 +9,9 @@ from tidings.functions import keys, text
 from tidings.functions.time import day_of
 from tidings.plans.common import article_messages, feed, site_ids, table
 from tidings.plans.feed import new_articles
-from tidings.schemas import ARTICLES_TOPIC, OCCURRENCES_TOPIC
+from tidings.schemas import ARTICLES_TOPIC, OCCURRENCES_TOPIC, TOPIC_FIELDS
 from tidings.session import new_run_dir
-from tidings.sources.messages import encode_records
+from tidings.sources.publish import publish, record_messages
 
 
 def orphan_occurrences(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,31 +131,15 @@ def occurrences_from_article_messages(spark: SparkSession, base_dir: str) -> Dat
     )
 
 
-def stored_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored articles and occurrences encoded as ``(topic, value)`` JSON messages."""
-    arts = table(spark, base_dir, "stored_articles").select(
-        "article_id", "website_id", "article_title", "article_url"
-    )
-    occ = table(spark, base_dir, "stored_occurrences").select(
-        "occurrence_id", "word_id", "website_id", "article_id", "timestamp"
-    )
-    return encode_records(arts, ARTICLES_TOPIC).unionByName(encode_records(occ, OCCURRENCES_TOPIC))
-
-
-def publish_to_folders(messages: DataFrame, target: str) -> None:
-    """Write ``(topic, value)`` messages as JSON lines, one folder per topic.
-
-    The write fails as a whole when any task fails after its retries; nothing
-    is swallowed.  ``target`` must not exist yet.
-    """
-    messages.write.mode("errorifexists").partitionBy("topic").text(target)
-
-
 def republish_stored_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backfill the stream from the store: encode, route, write per topic, read back."""
     target = new_run_dir(spark, "republish")
-    publish_to_folders(stored_messages(spark, base_dir), target)
-    return spark.read.text(target).select("topic", "value")
+    records = {
+        "article": table(spark, base_dir, "stored_articles").select(*TOPIC_FIELDS[ARTICLES_TOPIC]),
+        "occurrence": table(spark, base_dir, "stored_occurrences").select(*TOPIC_FIELDS[OCCURRENCES_TOPIC]),
+    }
+    publish(record_messages(records), path=target)
+    return spark.read.parquet(target).select("topic", F.col("value").cast("string").alias("value"))
 
 
 def related_words(spark: SparkSession, base_dir: str, least: int = 5) -> DataFrame:
