@@ -87,25 +87,34 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
 
 
 def coordinate_postings(sets: DataFrame, coordinates: int) -> DataFrame:
-    """``posting, doc_id``: every set under each pair of coordinate number and
-    value among the first ``coordinates`` of its signature."""
+    """``posting, doc_id, n_shingles``: every set under each pair of coordinate
+    number and value among the first ``coordinates`` of its signature."""
     return sets.select(
-        "doc_id", F.posexplode(F.slice("signature", 1, coordinates)).alias("k", "value")
+        "doc_id", "n_shingles", F.posexplode(F.slice("signature", 1, coordinates)).alias("k", "value")
     ).select(
         F.shiftleft(F.col("k").cast("long"), 32)
         .bitwiseOR(F.col("value").cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
         .alias("posting"),
         "doc_id",
+        "n_shingles",
     )
 
 
-def candidate_pairs(postings: DataFrame, sets: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+def _size_ratio(a: str, b: str) -> str:
+    """The smaller of two set sizes over the larger: their similarity is never above it."""
+    return f"least({a}, {b}) / greatest({a}, {b})"
+
+
+def candidate_pairs(
+    postings: DataFrame, sets: DataFrame, path: str, percent: int
+) -> tuple[DataFrame, DataFrame]:
     """Pairs of sets that share a posting, each pair once.
 
     First all pairs ``a < b`` of the postings with up to ``SHORT_POSTING``
     members, then, for longer postings, each member ``a`` with each pivot
     ``b``: the most central members (those whose coordinates most others share)
-    and the smallest ones.
+    and the smallest ones.  Pairs whose sizes alone rule out ``percent``
+    similarity are left out, and pivots over four times as large or small.
     """
     sizes = postings.groupBy("posting").agg(F.count("*").alias("size")).where("size > 1")
     postings.join(sizes, "posting").write.parquet(path)
@@ -114,25 +123,29 @@ def candidate_pairs(postings: DataFrame, sets: DataFrame, path: str) -> tuple[Da
     members = (
         shared.where(F.col("size") <= SHORT_POSTING)
         .groupBy("posting")
-        .agg(F.sort_array(F.collect_set("doc_id")).alias("members"))
+        .agg(F.sort_array(F.collect_set(F.struct("doc_id", "n_shingles"))).alias("members"))
         .select("members")
         .distinct()
     )
-    merged = members.select("members", F.posexplode("members").alias("at", "a")).select(
-        "a", F.explode(F.expr("slice(members, at + 2, size(members))")).alias("b")
+    partners = F.expr(
+        "filter(slice(members, at + 2, size(members)),"
+        f" b -> 100 * {_size_ratio('a.n_shingles', 'b.n_shingles')} >= {percent - 0.001})"
     )
-
-    long = shared.where(F.col("size") > SHORT_POSTING).select("posting", "doc_id")
-    crowd = sets.join(long.select("doc_id").distinct(), "doc_id").select(
-        "doc_id", "n_shingles", "signature"
+    merged = (
+        members.select("members", F.posexplode("members").alias("at", "a"))
+        .select("a", F.explode(partners).alias("b"))
+        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
     )
+
+    long = shared.where(F.col("size") > SHORT_POSTING).select("posting", "doc_id", "n_shingles")
+    crowd = sets.join(long.select("doc_id").distinct(), "doc_id", "left_semi")
     whole = coordinate_postings(crowd, COORDINATES).withColumnRenamed("posting", "at")
     central = (
         whole.join(whole.groupBy("at").agg(F.count("*").alias("size")), "at")
         .groupBy("doc_id")
         .agg(F.sum("size").alias("weight"))
     )
-    long.join(central, "doc_id").join(crowd.drop("signature"), "doc_id").write.parquet(f"{path}-long")
+    long.join(central, "doc_id").write.parquet(f"{path}-long")
     long = postings.sparkSession.read.parquet(f"{path}-long")
 
     def first(order: str) -> DataFrame:
@@ -140,22 +153,38 @@ def candidate_pairs(postings: DataFrame, sets: DataFrame, path: str) -> tuple[Da
         return (
             long.withColumn("rank", rank)
             .where(F.col("rank") <= PIVOTS)
-            .select("posting", F.col("doc_id").alias("b"))
+            .select("posting", F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_shingles"))
         )
 
     pivots = first("weight desc, n_shingles, doc_id").union(first("n_shingles, weight desc, doc_id"))
+    pivots = pivots.groupBy("posting").agg(
+        F.sort_array(F.collect_set(F.struct("b", "b_shingles"))).alias("pivots")
+    )
+    # Members of a group of copies share many postings and their pivots, so a
+    # member's pivots are gathered before they become pairs.
+    others = F.expr(
+        "filter(array_distinct(flatten(pivots)),"
+        f" p -> p.b != doc_id and 4 * {_size_ratio('n_shingles', 'p.b_shingles')} >= 1)"
+    )
     skipped = (
-        long.join(pivots.distinct(), "posting")
-        .where("doc_id != b")
-        .select(F.col("doc_id").alias("a"), "b")
+        long.join(pivots, "posting")
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.collect_set("pivots").alias("pivots"))
+        .select(F.col("doc_id").alias("a"), F.explode(others).alias("p"))
+        .select("a", "p.b")
     )
-    return merged.distinct(), skipped.distinct()
+    return merged.distinct(), skipped
 
 
 def count_collisions(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b, collisions``: on how many coordinates the two signatures agree."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("signature").alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("signature").alias("right"))
+    """``a, b, collisions``: on how many coordinates the two signatures agree.
+
+    Only the lowest byte of each coordinate is moved and compared.  Different
+    values agree there in one case of 256, so no collision is missed.
+    """
+    brief = F.transform("signature", lambda v: (v.bitwiseAND(F.lit(255)) - 128).cast("tinyint"))
+    left = sets.select(F.col("doc_id").alias("a"), brief.alias("left"))
+    right = sets.select(F.col("doc_id").alias("b"), brief.alias("right"))
     same = F.expr("size(filter(zip_with(left, right, (x, y) -> x = y), same -> same))")
     return pairs.join(left, "a").join(right, "b").select("a", "b", same.alias("collisions"))
 
@@ -183,7 +212,7 @@ def with_texts(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def remainder_postings(homes: DataFrame, documents: DataFrame, width: int) -> DataFrame:
-    """``posting, doc_id``: each member under the shingles its pivot lacks.
+    """``posting, doc_id, n_shingles``: each member under the shingles its pivot lacks.
 
     Two similar members of a long posting that are not both similar to the
     pivot share such a shingle, for instance an edit that one copied from the
@@ -195,9 +224,12 @@ def remainder_postings(homes: DataFrame, documents: DataFrame, width: int) -> Da
             for row, member, pivot in _set_pairs(batch.column(2), batch.column(3), width):
                 rest = np.setdiff1d(member, pivot, assume_unique=True).view(np.int64)
                 ids = np.full(len(rest), batch.column(0)[row].as_py(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(rest), pa.array(ids)], ["posting", "doc_id"])
+                sizes = np.full(len(rest), len(member), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rest), pa.array(ids), pa.array(sizes)], ["posting", "doc_id", "n_shingles"]
+                )
 
-    return with_texts(homes, documents).mapInArrow(run, "posting long, doc_id long")
+    return with_texts(homes, documents).mapInArrow(run, "posting long, doc_id long, n_shingles long")
 
 
 def _set_pairs(
@@ -256,7 +288,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         return spark.read.parquet(f"{work}/{name}")
 
     enough = F.col("collisions") >= match_threshold(percent)
-    merged, skipped = candidate_pairs(coordinate_postings(sets, PREFIX), sets, f"{work}/postings")
+    merged, skipped = candidate_pairs(coordinate_postings(sets, PREFIX), sets, f"{work}/postings", percent)
     merged = saved(count_collisions(merged, sets).where(enough), "merged")
     skipped = saved(count_collisions(skipped, sets), "skipped")
     # Later steps read only the texts of documents that met a similar one.
@@ -264,7 +296,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id", "left_semi")
     texts = saved(texts, "texts")
     rest = remainder_postings(home_pivots(skipped), texts, width)
-    again = candidate_pairs(rest, sets, f"{work}/remainders")
+    again = candidate_pairs(rest, sets, f"{work}/remainders", percent)
     again = count_collisions(again[0].union(again[1]), sets)
     pairs = merged.union(skipped).union(again).where(enough)
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
