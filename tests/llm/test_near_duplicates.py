@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from tidings.llm import near_duplicates
 from tidings.llm.components import connected_components
 from tidings.llm.near_duplicates import match_threshold, near_duplicate_groups
 
@@ -59,6 +60,21 @@ def test_large_group_whose_members_differ(spark):
     assert found(near_duplicate_groups(frame)) == groups(texts, 5, 80)
 
 
+@pytest.mark.parametrize("most_pairs", [near_duplicates.MOST_PAIRS, 1000])
+def test_documents_built_from_common_blocks(spark, monkeypatch, most_pairs):
+    """Made-up pages of 6 out of 10 common passages, with two or three copies of each choice."""
+    monkeypatch.setattr(near_duplicates, "MOST_PAIRS", most_pairs)
+    passages = [[f"p{p}w{k}" for k in range(40)] for p in range(10)]
+    texts = {}
+    for number, chosen in enumerate(combinations(passages, 6)):
+        for copy in range(2 + number % 2):
+            words = [word for passage in chosen for word in passage]
+            words[(37 * number + 90 * copy) % 240] = f"edit{number}x{copy}"
+            texts[number + 1000 * copy] = " ".join(words)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert found(near_duplicate_groups(frame)) == groups(texts, 5, 80)
+
+
 def test_no_documents(no_documents):
     assert near_duplicate_groups(no_documents).collect() == []
 

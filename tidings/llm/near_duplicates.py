@@ -3,21 +3,24 @@
 Each distinct shingle set gets a signature of ``COORDINATES`` minimum hashes
 and is posted under each (coordinate, value) pair of the signature's prefix.
 A pair of similar documents agrees on most coordinates, so it meets in at least
-one prefix posting.  Short postings are merged in full.  Long postings, which
-large groups of copies make, are skipped in that merge: each document in them
-is paired only with the posting's most central document, so work stays linear
-in the group's size.  Pairs keep their place when enough of the whole
-signatures' coordinates collide, and links are confirmed on the full sets.
+one prefix posting.  Short postings are merged in full.  In long postings, which
+large groups of copies make, each document is first paired with a few central
+ones, which joins most of a group by work linear in its size.  Pairs keep their
+place when enough of the whole signatures' coordinates collide, and links are
+confirmed on the full sets.  Long postings that still hold more than one group
+are then compared in full across their groups; the largest are first split by
+keys of several coordinates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.components import connected_components
@@ -28,6 +31,13 @@ COORDINATES = 64
 PREFIX = 16
 SHORT_POSTING = 64
 PIVOTS = 6
+# Long postings with more pairs across groups than this are split by keys of so
+# many coordinates, one width after the other.
+MOST_PAIRS = 4_000_000
+KEY_WIDTHS = (3, 6)
+# Bounds of a block of members that one task compares with another block.
+BLOCK_MEMBERS = 512
+BLOCK_SHINGLES = 1_000_000
 
 _MULTIPLIERS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -189,19 +199,6 @@ def count_collisions(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", same.alias("collisions"))
 
 
-def home_pivots(skipped: DataFrame) -> DataFrame:
-    """One pivot ``b`` for each member ``a`` that agrees with it on half of the
-    coordinates: the pivot that most members have, so a group shares one."""
-    near = skipped.where(F.col("collisions") * 2 >= COORDINATES)
-    common = near.groupBy("b").agg(F.count("*").alias("members"))
-    return (
-        near.join(common, "b")
-        .groupBy("a")
-        .agg(F.max(F.struct("members", "b")).alias("best"))
-        .select("a", F.col("best.b").alias("b"))
-    )
-
-
 def with_texts(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     return (
@@ -211,27 +208,6 @@ def with_texts(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def remainder_postings(homes: DataFrame, documents: DataFrame, width: int) -> DataFrame:
-    """``posting, doc_id, n_shingles``: each member under the shingles its pivot lacks.
-
-    Two similar members of a long posting that are not both similar to the
-    pivot share such a shingle, for instance an edit that one copied from the
-    other.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, member, pivot in _set_pairs(batch.column(2), batch.column(3), width):
-                rest = np.setdiff1d(member, pivot, assume_unique=True).view(np.int64)
-                ids = np.full(len(rest), batch.column(0)[row].as_py(), np.int64)
-                sizes = np.full(len(rest), len(member), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rest), pa.array(ids), pa.array(sizes)], ["posting", "doc_id", "n_shingles"]
-                )
-
-    return with_texts(homes, documents).mapInArrow(run, "posting long, doc_id long, n_shingles long")
-
-
 def _set_pairs(
     left: pa.Array, right: pa.Array, width: int
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -257,6 +233,157 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, width: int, percent: i
     return with_texts(pairs, documents).mapInArrow(run, "a long, b long")
 
 
+def key_count(percent: int, taken: int, risk: float = 1e-5) -> int:
+    """How many keys of ``taken`` coordinates each make two sets with ``percent``
+    similarity share none with a probability under ``risk``."""
+    p, n = percent / 100, 1
+    chances = [
+        (comb(COORDINATES, k) * p**k * (1 - p) ** (COORDINATES - k), comb(k, taken) / comb(COORDINATES, taken))
+        for k in range(COORDINATES + 1)
+    ]
+    while sum(chance * (1 - same) ** n for chance, same in chances) > risk and n < 1000:
+        n += 1
+    return n
+
+
+def _joint_keys(percent: int, taken: int) -> Column:
+    """An array of hashes, each of ``taken`` coordinates of the signature."""
+    draw = np.random.default_rng(taken)
+    picks = [draw.choice(COORDINATES, taken, replace=False) for _ in range(key_count(percent, taken))]
+    return F.array(
+        *(F.xxhash64(F.lit(n), *(F.col("signature")[int(k)] for k in pick)) for n, pick in enumerate(picks))
+    )
+
+
+def mixed_postings(long: DataFrame, sets: DataFrame, groups: DataFrame, path: str, percent: int) -> DataFrame:
+    """Members of the long postings that hold more than one group, with the
+    posting's largest group as ``home`` and the sizes of both parts.
+
+    Two similar sets of different groups meet in at least one of them.
+    """
+    spark, parts = sets.sparkSession, []
+    for step in range(len(KEY_WIDTHS) + 1):
+        named = long.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        mixed = (
+            named.groupBy("posting", "component")
+            .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+            .groupBy("posting")
+            .agg(
+                F.sum("n").alias("size"),
+                F.sum("shingles").alias("shingles"),
+                F.max(F.struct("n", "component", "shingles")).alias("most"),
+            )
+            .where("most.n < size")
+            .select(
+                "posting",
+                F.col("most.component").alias("home"),
+                F.col("most.n").alias("home_size"),
+                F.col("most.shingles").alias("home_shingles"),
+                F.expr("size - most.n").alias("rest_size"),
+                F.expr("shingles - most.shingles").alias("rest_shingles"),
+            )
+        )
+        named.join(mixed, "posting").write.parquet(f"{path}-{step}")
+        named = spark.read.parquet(f"{path}-{step}")
+        large = F.expr(f"rest_size * (home_size + rest_size) > {MOST_PAIRS}")
+        if step == len(KEY_WIDTHS) or named.where(large).isEmpty():
+            parts.append(named)
+            break
+        parts.append(named.where(~large))
+        crowd = sets.join(named.where(large).select("doc_id").distinct(), "doc_id", "left_semi")
+        keys = _joint_keys(percent, KEY_WIDTHS[step])
+        long = crowd.select(F.explode(keys).alias("posting"), "doc_id", "n_shingles")
+    return reduce(DataFrame.unionByName, (part.withColumn("step", F.lit(k)) for k, part in enumerate(parts)))
+
+
+def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
+    """``doc_id, shingles``: the distinct shingle hashes of every document, as bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts = batch.column(0), batch.column(1)
+            for start, stop in text_slices(texts):
+                hashes, first = shingle_hashes(split_words(texts.slice(start, stop - start)), width)
+                found = [np.unique(hashes[i:j]).tobytes() for i, j in zip(first[:-1], first[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [ids.slice(start, stop - start), pa.array(found, pa.binary())], ["doc_id", "shingles"]
+                )
+
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
+
+
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets have in common."""
+    n = len(sets)
+    owner = np.repeat(np.arange(n), [len(s) for s in sets])
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    start = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+    length = np.diff(np.append(start, len(values)))
+    # Values with the same holders, such as those of one passage, count as one column.
+    holders = np.add.reduceat(mix(owner.astype(np.uint64)), start)
+    _, column, weight = np.unique(holders, return_index=True, return_counts=True)
+    column, weight = column[length[column] > 1], weight[length[column] > 1]
+    both = np.zeros((n, n), np.float32)
+    for low in range(0, len(column), 4096):
+        part = column[low : low + 4096]
+        sizes = length[part]
+        place = np.repeat(np.arange(len(part)), sizes)
+        within = np.arange(len(place)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        has = np.zeros((n, len(part)), np.float32)
+        has[owner[np.repeat(start[part], sizes) + within], place] = 1
+        both += (has * weight[low : low + 4096].astype(np.float32)) @ has.T
+    both[np.arange(n), np.arange(n)] = [len(s) for s in sets]
+    return both
+
+
+def links_across_groups(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links that join the groups of each posting as far as their
+    members are similar.
+
+    Members outside the largest group are compared with all others, block by
+    block, on their full sets.  A pair of blocks gives fewer links than it has
+    members.
+    """
+
+    def blocks(part: str) -> str:
+        return (
+            f"cast(ceil(greatest({part}_size / {BLOCK_MEMBERS}, {part}_shingles / {BLOCK_SHINGLES})) as int)"
+        )
+
+    def run(table: pa.Table) -> pa.Table:
+        ids = table["doc_id"].to_numpy()
+        group = table["component"].to_numpy().copy()
+        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+        both = common_counts(sets)
+        sizes = both.diagonal()
+        similar = 100 * both >= percent * (sizes[:, None] + sizes - both)
+        links = []
+        for row in range(len(ids)):
+            near = np.flatnonzero(similar[row] & (group != group[row]))
+            others, at = np.unique(group[near], return_index=True)
+            links += [(ids[row], ids[k]) for k in near[at]]
+            group[np.isin(group, others)] = group[row]
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    spread = F.expr("pmod(xxhash64(doc_id), if(component = home, homes, rests))").cast("int")
+    others = F.expr("filter(sequence(0, if(component = home, rests, rests + homes) - 1), k -> k != block)")
+    return (
+        members.withColumn("homes", F.expr(blocks("home")))
+        .withColumn("rests", F.expr(blocks("rest")))
+        .withColumn("block", spread + F.expr("if(component = home, rests, 0)"))
+        .select("step", "posting", "doc_id", "component", "block", F.explode(others).alias("other"))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .join(shingles, "doc_id")
+        .select("step", "posting", "low", "high", "doc_id", "component", "shingles")
+        .groupBy("step", "posting", "low", "high")
+        .applyInArrow(run, "a long, b long")
+    )
+
+
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets are at least ``percent`` similar.
 
@@ -291,17 +418,22 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     merged, skipped = candidate_pairs(coordinate_postings(sets, PREFIX), sets, f"{work}/postings", percent)
     merged = saved(count_collisions(merged, sets).where(enough), "merged")
     skipped = saved(count_collisions(skipped, sets), "skipped")
-    # Later steps read only the texts of documents that met a similar one.
-    met = merged.union(skipped).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id", "left_semi")
-    texts = saved(texts, "texts")
-    rest = remainder_postings(home_pivots(skipped), texts, width)
-    again = candidate_pairs(rest, sets, f"{work}/remainders", percent)
-    again = count_collisions(again[0].union(again[1]), sets)
-    pairs = merged.union(skipped).union(again).where(enough)
+    pairs = merged.union(skipped).where(enough)
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = similar_pairs(saved(pairs.distinct(), "matches"), texts, width, percent)
-    groups = connected_components(links, work)
+    pairs = saved(pairs.distinct(), "matches")
+    # Later steps read only the texts of documents that met a similar one.
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    met = saved(texts.join(met, "doc_id", "left_semi"), "texts")
+    links = saved(similar_pairs(pairs, met, width, percent), "links")
+    groups = connected_components(links, new_run_dir(spark, "near-duplicate-links"))
+
+    long = spark.read.parquet(f"{work}/postings-long").select("posting", "doc_id", "n_shingles")
+    groups = groups.select(F.col("node").alias("doc_id"), "component")
+    mixed = mixed_postings(long, sets, groups, f"{work}/mixed", percent)
+    crowd = texts.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi")
+    across = links_across_groups(mixed, saved(shingle_sets(crowd, width), "shingles"), percent)
+    groups = connected_components(links.union(saved(across, "across")), work)
 
     named = (
         sets.select("set_key", "doc_id")
