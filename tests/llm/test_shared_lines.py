@@ -1,7 +1,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tidings.llm.shared_lines import patience_blocks, without_shared_blocks
+from tidings.llm.shared_lines import common_runs, patience_blocks, without_shared_blocks
 
 LINES = st.lists(st.integers(0, 12), max_size=25)
 
@@ -16,6 +16,27 @@ def test_blocks_are_common_and_in_order(a, b):
         end_a, end_b = at_a + length, at_b + length
 
 
+@settings(max_examples=300, deadline=None)
+@given(LINES, LINES)
+def test_common_runs_are_all_longest_ones(a, b):
+    held = {tuple(a[i:j]) for i in range(len(a)) for j in range(i + 1, len(a) + 1)}
+    runs = [(i, j) for i in range(len(b)) for j in range(i + 1, len(b) + 1) if tuple(b[i:j]) in held]
+    longest = [(i, j - i) for i, j in runs if (i - 1, j) not in runs and (i, j + 1) not in runs]
+    assert common_runs(a, b) == longest
+
+
+def test_repeated_passage_leaves_later_documents(spark):
+    passage = [f"made up line {k} " + "word " * 12 for k in range(4)]
+    texts = {
+        1: "\n".join([*passage, "between", *passage]),
+        2: "\n".join(["start", *passage, "end"]),
+        3: "\n".join([*passage, "one", *passage, "two", *passage]),
+    }
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {r["doc_id"]: r["text"] for r in without_shared_blocks(frame).collect()}
+    assert rows == {1: texts[1], 2: "start\nend", 3: "one\ntwo"}
+
+
 def test_shared_passage_leaves_the_later_document(spark):
     passage = [f"made up line {k} " + "word " * 12 for k in range(4)]
     texts = {

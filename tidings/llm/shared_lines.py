@@ -4,7 +4,9 @@ Documents meet through the hashes of their lines and of neighbouring lines:
 each later holder is paired with the first document that has the same one, so
 a line that thousands of documents hold makes thousands of pairs, not millions.
 A pair's lines are aligned with patience diff, and aligned common blocks that
-are long enough are deleted from the later document.
+are long enough are deleted from the later document.  Shared lines outside these
+blocks, such as those of a passage that either document repeats, are then matched
+with every place of the earlier document.
 """
 
 from __future__ import annotations
@@ -72,6 +74,50 @@ def patience_blocks(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int,
     return joined
 
 
+def common_runs(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
+    """The longest runs of ``b`` that occur anywhere in ``a``, as ``(start in b, length)``.
+
+    Runs may overlap, and none lies inside another.  A suffix automaton of ``a``
+    finds them in time linear in both lengths, however often lines repeat.
+    """
+    steps: list[dict[int, int]] = [{}]
+    links, lengths, last = [-1], [0], 0
+    for value in a:
+        new, state = len(steps), last
+        steps.append({})
+        links.append(0)
+        lengths.append(lengths[last] + 1)
+        while state >= 0 and value not in steps[state]:
+            steps[state][value] = new
+            state = links[state]
+        if state >= 0:
+            target = steps[state][value]
+            if lengths[target] != lengths[state] + 1:
+                copy = len(steps)
+                steps.append(steps[target].copy())
+                links.append(links[target])
+                lengths.append(lengths[state] + 1)
+                while state >= 0 and steps[state].get(value) == target:
+                    steps[state][value] = copy
+                    state = links[state]
+                links[target] = target = copy
+            links[new] = target
+        last = new
+    runs, state, length = [], 0, 0
+    for end, value in enumerate(b):
+        if length and value not in steps[state]:
+            runs.append((end - length, length))
+        while state and value not in steps[state]:
+            state = links[state]
+            length = lengths[state]
+        if value in steps[state]:
+            state = steps[state][value]
+            length += 1
+    if length:
+        runs.append((len(b) - length, length))
+    return runs
+
+
 def _aligned(pairs: DataFrame, least: int) -> DataFrame:
     """``doc_id, line`` for every line of a long enough block, from pairs with
     both documents' line hashes and the later one's line lengths."""
@@ -80,10 +126,17 @@ def _aligned(pairs: DataFrame, least: int) -> DataFrame:
         for batch in batches:
             docs, lines = [], []
             for doc, later, sizes, earlier in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                found: set[int] = set()
                 for _, start, length in patience_blocks(earlier, later):
                     if sum(sizes[start : start + length]) >= least:
-                        docs += [doc] * length
-                        lines += range(start, start + length)
+                        found.update(range(start, start + length))
+                held = set(earlier)
+                if any(line in held and k not in found for k, line in enumerate(later)):
+                    for start, length in common_runs(earlier, later):
+                        if sum(sizes[start : start + length]) >= least:
+                            found.update(range(start, start + length))
+                docs += [doc] * len(found)
+                lines += found
             yield pa.RecordBatch.from_arrays(
                 [pa.array(docs, pa.int64()), pa.array(lines, pa.int32())], ["doc_id", "line"]
             )
@@ -97,8 +150,8 @@ def without_shared_blocks(documents: DataFrame, least: int = LEAST_CHARACTERS) -
 
     Takes ``documents (doc_id, text, ...)`` with distinct ``doc_id``; earlier
     means a smaller one.  A block counts if its lines have ``least`` characters
-    or more together.  The first holder of a line always keeps it, and repeats
-    inside one document stay.  All other columns are kept; a null text stays
+    or more together.  The first holder of a line always keeps it, with its repeats;
+    a later document loses every copy.  All other columns are kept; a null text stays
     null.  A document that loses every line has an empty text.
     """
     spark = documents.sparkSession
