@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidings.llm import (
     byte_pairs,
@@ -14,6 +15,7 @@ from tidings.llm import (
     language,
     licenses,
     near_duplicates,
+    repeated_windows,
     shared_lines,
     unigram_counts,
 )
@@ -68,3 +70,10 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licence notices in every document."""
     return licenses.license_notices(read_table(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document lie in 50-word windows that an earlier one
+    has too, and a digest of the words that are left."""
+    kept = repeated_windows.without_repeated_windows(read_table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
