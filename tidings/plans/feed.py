@@ -87,7 +87,8 @@ def insert_new_articles(spark: SparkSession, base_dir: str) -> DataFrame:
 def append_new_articles(feed_df: DataFrame, articles: KeyedTable, load: str) -> DataFrame:
     """Append the articles that ``articles`` lacks, as its partition ``load``, and return them."""
     articles.insert_absent(new_articles(feed_df, articles.read()), load, 0)
-    return articles.spark.read.schema(articles.schema).parquet(articles.partition_path(load, 0))
+    inserted = articles.spark.read.schema(articles.schema).parquet(articles.partition_path(load, 0))
+    return inserted.select(*articles.schema.fieldNames())
 
 
 def topic_message_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Streaming count of each occurrence at its first delivery.
 
 Batches arrive in any order, so a later batch can bring an earlier delivery of an
-occurrence that was counted already.  Spark's state store keeps the delivery that
-each occurrence id is counted with.  When an earlier one turns up, its count moves:
-the old window and word lose one, the new ones gain one.
+occurrence that was counted already.  Then its count moves: the old window and word
+lose one, the new ones gain one.
+
+Spark's state store keeps the earliest delivery of each occurrence id, with the batch
+that brought it.  That tells new ids, which only add to the counts, from moved ones.
+What an id was counted under before is looked up by key, for the few moved ids only.
 
 Each batch appends the new totals of the groups that it changed, lowered ones
 included, to a changelog partitioned by day.  Only the touched days are read for it.
@@ -11,93 +14,90 @@ included, to a changelog partitioned by day.  Only the touched days are read for
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidings.functions.time import day_of, window_bounds
+from tidings.operators.keyed import rows_with_keys, write_by_key
 from tidings.schemas import OCCURRENCES_TOPIC, TOPIC_FIELDS
 from tidings.sources.tables import read_or_empty
 from tidings.streaming.trends import occurrence_stream
 
-# Order of delivery first, then what the occurrence is counted under.
-_DELIVERY = "published_us long, topic_partition int, msg_offset long, stamped_us long, word_id string"
-_CHANGE = "stamped_us long, word_id string, change int"
-
-CHANGELOG_SCHEMA = (
+_GROUP = ["window_start", "window_end", "word_id"]
+_COUNTED = "occurrence_id string, timestamp timestamp, word_id string, batch_id long, slot int"
+_CHANGELOG = (
     "window_start timestamp, window_end timestamp, word_id string, first_seen long, batch_id long, day date"
 )
 
 
-def _count_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to the counts when deliveries of one occurrence id arrive."""
-    counted = tuple(state.get) if state.exists else None
-    first = min(row for batch in batches for row in batch.itertuples(index=False, name=None))
-    if counted and counted <= first:
-        return
-    state.update(first)
-    changes = [(*first[3:], 1)] + ([(*counted[3:], -1)] if counted else [])
-    yield pd.DataFrame(changes, columns=["stamped_us", "word_id", "change"])
-
-
-def count_changes(messages: DataFrame) -> DataFrame:
-    """A stream of ``stamped_us, word_id, change``: counts gained and taken back."""
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """A stream of the occurrence ids that a batch touches, each with its earliest
+    delivery so far.  ``is_new`` says whether the id is new and ``is_changed`` whether
+    this batch brought the delivery; both stay the same when a batch is retried."""
     occurrences = occurrence_stream(messages).dropna(subset=list(TOPIC_FIELDS[OCCURRENCES_TOPIC]))
-    deliveries = occurrences.select(
+    batch_time = F.current_timestamp()
+    delivery = F.struct(
+        "published_at", "topic_partition", "msg_offset", "timestamp", "word_id", batch_time.alias("batch_time")
+    )
+    firsts = (
+        occurrences.select("occurrence_id", delivery.alias("delivery"), batch_time.alias("batch_time"))
+        .groupBy("occurrence_id")
+        .agg(F.min("delivery").alias("first"), F.min("batch_time").alias("known_since"))
+    )
+    return firsts.select(
         "occurrence_id",
-        F.unix_micros("published_at").alias("published_us"),
-        "topic_partition",
-        "msg_offset",
-        F.unix_micros("timestamp").alias("stamped_us"),
-        "word_id",
+        "first.timestamp",
+        "first.word_id",
+        (F.col("known_since") == batch_time).alias("is_new"),
+        (F.col("first.batch_time") == batch_time).alias("is_changed"),
     )
-    columns = deliveries.columns[1:]
-    return deliveries.groupBy("occurrence_id").applyInPandasWithState(
-        lambda key, batches, state: _count_first(key, (b[columns] for b in batches), state),
-        outputStructType=_CHANGE,
-        stateStructType=_DELIVERY,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+
+
+def _count(rows: DataFrame, change: int) -> DataFrame:
+    start, end = window_bounds("timestamp")
+    return rows.select(
+        start.alias("window_start"), end.alias("window_end"), "word_id", F.lit(change).alias("change")
     )
 
 
-def totals_batch(changes: DataFrame, batch_id: int, root: str) -> None:
-    """Append the new totals of the windows and words that a batch changed.
+def totals_batch(touched: DataFrame, batch_id: int, root: str) -> None:
+    """Store what a batch counts each id under, and append the totals that this changes.
 
-    A batch that is retried finds the totals before it and replaces its own."""
-    start, end = window_bounds(F.timestamp_micros("stamped_us"))
-    group = ["window_start", "window_end", "word_id"]
-    changed = (
-        changes.select(start.alias("window_start"), end.alias("window_end"), "word_id", "change")
-        .groupBy(*group)
-        .agg(F.sum("change").alias("change"))
-        .where("change != 0")
-        .withColumn("day", day_of("window_start"))
-        .persist()
-    )
+    A batch that is retried sees what was there before it and replaces its own."""
+    spark = touched.sparkSession
+    counted = touched.where("is_changed").drop("is_changed").persist()
+    changed = None
     try:
+        moved = counted.where("not is_new")
+        n_moved = moved.count()
+        write_by_key(counted.drop("is_new"), "occurrence_id", f"{root}/counted/batch_id={batch_id}")
+        changes = _count(counted, 1)
+        if n_moved:
+            log = read_or_empty(spark, f"{root}/counted", _COUNTED).where(F.col("batch_id") < batch_id)
+            last = F.max_by(F.struct("timestamp", "word_id"), "batch_id").alias("last")
+            before = rows_with_keys(log, moved, "occurrence_id", n_moved).groupBy("occurrence_id").agg(last)
+            changes = changes.unionByName(_count(before.select("last.*"), -1))
+        changed = changes.groupBy(*_GROUP).agg(F.sum("change").alias("change")).where("change != 0")
+        changed = changed.withColumn("day", day_of("window_start")).persist()
         days = [row.day for row in changed.select("day").distinct().collect()]
         if not days:
             return
-        log = read_or_empty(changes.sparkSession, f"{root}/changelog", CHANGELOG_SCHEMA)
+        log = read_or_empty(spark, f"{root}/changelog", _CHANGELOG)
         before = newest_totals(log.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id)))
         total = F.col("change") + F.coalesce("first_seen", F.lit(0))
-        changed.join(before, group, "left").select(*group, total.alias("first_seen"), "day").write.mode(
+        changed.join(before, _GROUP, "left").select(*_GROUP, total.alias("first_seen"), "day").write.mode(
             "overwrite"
         ).partitionBy("day").parquet(f"{root}/changelog/batch_id={batch_id}")
     finally:
-        changed.unpersist()
+        counted.unpersist()
+        if changed is not None:
+            changed.unpersist()
 
 
 def newest_totals(log: DataFrame) -> DataFrame:
     """The last written total of each window and word; totals can fall as well as rise."""
-    return log.groupBy("window_start", "window_end", "word_id").agg(
-        F.max_by("first_seen", "batch_id").alias("first_seen")
-    )
+    return log.groupBy(*_GROUP).agg(F.max_by("first_seen", "batch_id").alias("first_seen"))
 
 
 def start_first_seen_stream(
@@ -106,9 +106,9 @@ def start_first_seen_stream(
     """Keep the counts under ``root``, which belongs to this checkpoint alone; read them
     with ``first_seen_counts``."""
     return (
-        count_changes(messages)
+        first_deliveries(messages)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda changes, batch_id: totals_batch(changes, batch_id, root))
+        .foreachBatch(lambda touched, batch_id: totals_batch(touched, batch_id, root))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -117,5 +117,5 @@ def start_first_seen_stream(
 
 def first_seen_counts(spark: SparkSession, root: str) -> DataFrame:
     """``window_start, window_end, word_id, first_seen`` as of the last batch."""
-    log = read_or_empty(spark, f"{root}/changelog", CHANGELOG_SCHEMA)
+    log = read_or_empty(spark, f"{root}/changelog", _CHANGELOG)
     return newest_totals(log).where("first_seen > 0")
