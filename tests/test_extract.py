@@ -2,7 +2,7 @@ import xml.etree.ElementTree as ET
 
 import pytest
 
-from tidings.operators.extract import LAYOUTS, extract_cards, page_cards, select_field, select_headlines
+from tidings.operators.extract import LAYOUTS, extract_cards, page_cards, parse_html, select_field, select_headlines
 
 # Minimal pages laid out like each site layout; not copies of real sites.
 WRAP = {
@@ -174,3 +174,9 @@ def test_prefix_and_title_in_separate_headings():
     card = ET.fromstring("<a><h2>Ledare:</h2><h2>A title</h2></a>")
     assert select_field(card, (".//h2", "texts")) == ["Ledare:", "A title"]
     assert spec["title_nodes"][1] == "texts", layout
+
+
+def test_matches_come_in_document_order():
+    """A match inside an earlier sibling comes before a later, less deeply nested one."""
+    card = parse_html("<div><div><div><h2>first</h2></div><h2>second</h2></div></div>")
+    assert select_field(card, (".//div/div/h2", "text")) == "first"

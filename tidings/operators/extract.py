@@ -147,6 +147,16 @@ def parse_html(html: str) -> ET.Element:
     return parser.document()
 
 
+def _matches(el: ET.Element, path: str) -> list[ET.Element]:
+    """Elements matching ``path`` in document order, also where one match lies
+    inside an earlier sibling of another."""
+    found = el.findall(path)
+    if len(found) < 2:
+        return found
+    wanted = set(found)
+    return [inner for inner in el.iter() if inner in wanted]
+
+
 def _direct_texts(el: ET.Element) -> list[str]:
     texts = [el.text] + [child.tail for child in el]
     return [t for t in texts if t]
@@ -159,7 +169,7 @@ def _all_texts(el: ET.Element) -> list[str]:
 def select_field(card: ET.Element, spec: tuple[str, str]):
     path, take = spec
     if take == "texts":
-        found = [text for el in card.findall(path) for text in _all_texts(el)]
+        found = [text for el in _matches(card, path) for text in _all_texts(el)]
         return found or None
     if take == "@href+self" or take.endswith("+self"):
         name = take[1:].split("+")[0]
@@ -169,7 +179,7 @@ def select_field(card: ET.Element, spec: tuple[str, str]):
             if el is not card and name in el.attrib:
                 return el.attrib[name]
         return None
-    for el in card.findall(path):
+    for el in _matches(card, path):
         if take == "text":
             texts = _direct_texts(el)
             if texts:
@@ -187,7 +197,7 @@ def page_cards(html: str, layout: str) -> list[dict]:
         return []
     root = parse_html(html)
     out = []
-    for i, card in enumerate(root.findall(spec["cards"])):
+    for i, card in enumerate(_matches(root, spec["cards"])):
         row = {f: (select_field(card, spec[f]) if f in spec else None) for f in CARD_FIELDS}
         row["title_nodes"] = select_field(card, spec["title_nodes"]) if "title_nodes" in spec else None
         row["card"] = i + 1
