@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidings.llm.models import held_model
 from tidings.llm.words import text_slices
 
 # The Unicode white space characters, as the split pattern means them.
@@ -144,42 +144,37 @@ class BytePairs:
         return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def _load(vocabulary: str) -> BytePairs:
-    return BytePairs(vocabulary)
-
-
 def read_vocabulary(path: str) -> str:
     """The text of a tokenizer file (JSON with ``model.vocab`` and ``model.merges``)."""
     with open(path, encoding="utf-8") as file:
         return file.read()
 
 
-def _replace(frame: DataFrame, source: str, target: str, kind: str, vocabulary: str) -> DataFrame:
-    """Add ``target``, made from ``source`` by encoding or decoding."""
+def _convert(frame: DataFrame, source: str, vocabulary: str, **targets: str) -> DataFrame:
+    """Add columns, each made from the one before, starting with ``source``: encoding
+    makes a ``binary`` column, decoding a ``string`` one.  One pass makes them all, so
+    a task needs one Python worker and one copy of the vocabulary."""
     shared = frame.sparkSession.sparkContext.broadcast(vocabulary)
-    encode = kind == "binary"
-    at = frame.columns.index(source)
+    at, kinds = frame.columns.index(source), list(targets.values())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _load(shared.value)
+        model = held_model(BytePairs, shared.value)
         for batch in batches:
-            made = []
             for start, stop in text_slices(batch.column(at)):
-                values = batch.column(at).slice(start, stop - start).to_pylist()
-                if encode:
-                    made.append(pa.array(model.encode([v or "" for v in values]), pa.binary()))
-                else:
-                    made.append(pa.array([model.decode(v or b"") for v in values], pa.string()))
-            if made:
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.concat_arrays(made)],
-                    [f"c{k}" for k in range(batch.num_columns + 1)],
-                )
-
-    fields = [f.dataType.simpleString() for f in frame.schema.fields] + [kind]
+                part = batch.slice(start, stop - start)
+                values, made = part.column(at).to_pylist(), []
+                for kind in kinds:
+                    if kind == "binary":
+                        values = model.encode([v or "" for v in values])
+                    else:
+                        values = [model.decode(v or b"") for v in values]
+                    made.append(pa.array(values, pa.binary() if kind == "binary" else pa.string()))
+                columns = [*part.columns, *made]
+                yield pa.RecordBatch.from_arrays(columns, [f"c{k}" for k in range(len(columns))])
+
+    fields = [f.dataType.simpleString() for f in frame.schema.fields] + kinds
     made = frame.mapInArrow(run, ", ".join(f"c{k} {t}" for k, t in enumerate(fields)))
-    return made.toDF(*frame.columns, target)
+    return made.toDF(*frame.columns, *targets)
 
 
 def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
@@ -190,19 +185,25 @@ def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     ignored, and repeated rows are encoded each.
     """
     texts = documents.select("doc_id", "text")
-    return _replace(texts, "text", "token_ids", "binary", vocabulary).drop("text")
+    return _convert(texts, "text", vocabulary, token_ids="binary").drop("text")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``decoded``, the text that ``token_ids`` stand for; null ids give an
     empty text, and broken UTF-8 becomes replacement characters."""
-    return _replace(encoded.select("doc_id", "token_ids"), "token_ids", "decoded", "string", vocabulary)
+    return _convert(encoded.select("doc_id", "token_ids"), "token_ids", vocabulary, decoded="string")
+
+
+def encode_and_decode(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id, token_ids, decoded``: what the two functions above give one after the other."""
+    texts = documents.select("doc_id", "text")
+    return _convert(texts, "text", vocabulary, token_ids="binary", decoded="string").drop("text")
 
 
 def round_trip(documents: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every document: a
     check that its ids, and the text read back from them, are as expected."""
-    return decode_documents(encode_documents(documents, vocabulary), vocabulary).select(
+    return encode_and_decode(documents, vocabulary).select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

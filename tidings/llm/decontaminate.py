@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -17,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidings.llm.models import held_model
 from tidings.llm.words import byte_class, split_words
 from tidings.session import new_run_dir
 
@@ -34,7 +34,6 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_NORMAL).split()
 
 
-@lru_cache(maxsize=1)
 def _automaton(items: tuple[tuple[str | None, str | None], ...], window: int) -> ahocorasick.Automaton:
     """Every window's words, with a space on either side, to its length and items."""
     windows: dict[str, tuple[int, set]] = defaultdict(lambda: (0, set()))
@@ -56,7 +55,7 @@ def _scan(frame: DataFrame, items: list, window: int) -> DataFrame:
     shared = frame.sparkSession.sparkContext.broadcast(tuple(items))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(shared.value, window)
+        automaton = held_model(_automaton, shared.value, window)
         for batch in batches:
             rows = []
             for doc, text, _, hits, _, names in zip(*(c for c in batch.columns), strict=True):

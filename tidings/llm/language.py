@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidings.llm.models import release_model
+
 SAMPLE_DOCUMENTS = 1000
 LONGEST_GRAM = 4
 REMEMBERED = 400_000
@@ -150,6 +152,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_model()  # A kept model of another job and the rows below don't both fit.
         rows = WordRows(shared.value) if shared.value.languages else None
         for batch in batches:
             names, scores = [], []

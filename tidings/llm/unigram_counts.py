@@ -9,7 +9,6 @@ node is so scored once, and each pre-token's count is stored at its end.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from math import log
 from os.path import commonprefix
 
@@ -18,6 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidings.llm.models import held_model
 from tidings.llm.words import text_slices
 
 WORD_START = "▁"
@@ -80,7 +80,6 @@ class UnigramCounter(dict):
         return [sum(map(self.__getitem__, words)) for words in split]
 
 
-@lru_cache(maxsize=1)
 def _counter(scores: tuple[tuple[str, float], ...]) -> UnigramCounter:
     return UnigramCounter(dict(scores))
 
@@ -92,7 +91,7 @@ def token_counts(documents: DataFrame, scores: dict[str, float]) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(tuple(scores.items()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(shared.value)
+        counter = held_model(_counter, shared.value)
         for batch in batches:
             counts: list[int] = []
             for start, stop in text_slices(batch.column(1)):
