@@ -1,9 +1,12 @@
 """Turn raw documents into tokenized training documents.
 
 Each stage takes ``(spark, docs, base_dir)`` and works on all that the stage
-before kept.  ``run`` writes every stage's result to the shared folder and
-reads it back for the next one, so a lost executor costs one stage's tasks at
-most.
+before kept, with its columns.  Null and empty texts go in the first stage; the
+later ones would keep them.  Repeated rows are judged alike, except that of equal
+texts one stays.  An empty table stays empty.
+
+``run`` writes every stage's result to the shared folder and reads it back for the
+next one, so a lost executor costs one stage's tasks at most.
 """
 
 from __future__ import annotations
@@ -57,8 +60,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 def tokenized(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """``doc_id, token_ids, n_tokens, decoded_sha256`` of every document."""
     vocabulary = byte_pairs.read_vocabulary(jobs.tokenizer_file("byte_bpe_50k.json"))
-    encoded = byte_pairs.encode_documents(docs, vocabulary)
-    return byte_pairs.decode_documents(encoded, vocabulary).select(
+    return byte_pairs.encode_and_decode(docs, vocabulary).select(
         "doc_id",
         "token_ids",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
