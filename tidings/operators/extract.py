@@ -245,6 +245,16 @@ def _in(kind: str, value) -> F.Column:
     return F.coalesce(F.array_contains(F.col(f"rule_{kind}"), value), F.lit(False))
 
 
+def _has_prefix() -> F.Column:
+    return F.coalesce(F.length("prefix"), F.lit(0)) > 0
+
+
+def card_title() -> F.Column:
+    """The title of a card: with a prefix, the heading's second text node."""
+    plain = F.coalesce(F.col("title"), F.col("fallback_title"))
+    return F.when(_has_prefix(), F.get(F.col("title_nodes"), 1)).otherwise(plain)
+
+
 def select_headlines(cards: DataFrame, rules: DataFrame) -> DataFrame:
     """Apply title choice and card rules; cards need ``site``, ``layout`` and the raw fields.
 
@@ -257,13 +267,9 @@ def select_headlines(cards: DataFrame, rules: DataFrame) -> DataFrame:
     """
     terms = _rule_terms(rules)
     c = cards.join(terms, "site", "left")
-    has_prefix = F.coalesce(F.length("prefix"), F.lit(0)) > 0
-    title = F.when(has_prefix, F.get(F.col("title_nodes"), 1)).otherwise(
-        F.coalesce(F.col("title"), F.col("fallback_title"))
-    )
-    c = c.withColumn("article_title", title)
+    c = c.withColumn("article_title", card_title())
     allowed = (
-        ~has_prefix
+        ~_has_prefix()
         | F.col("rule_allow_prefix").isNull()
         | (F.size("rule_allow_prefix") == 0)
         | _in("allow_prefix", F.lower("prefix"))

@@ -153,3 +153,24 @@ def crawl_listing_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entry point of the crawler: stored listing pages to ``(topic, value)`` messages
     on the four topics."""
     return record_messages(crawl_records(spark, base_dir))
+
+
+def layout_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites and times at which changed page markup began to hide headlines.
+
+    Counts the card titles per page that each site's layout still finds in a run, before
+    any card rules, and looks for a lasting fall."""
+    from tidings.operators.drift import falling_yields
+    from tidings.operators.extract import card_title, extract_cards
+
+    layouts = table(spark, base_dir, "news_sites").select("site", "layout")
+    fetched = table(spark, base_dir, "run_pages").where("status = 200 and html is not null")
+    titles = extract_cards(fetched.join(layouts, "site")).where(F.length(card_title()) > 0)
+    counts = titles.groupBy("page_id").agg(F.count("*").alias("titles"))
+    pages = fetched.select("page_id", "site", "run_id").distinct().join(layouts, "site", "left_semi")
+    # A run starts with its first page, fetched well or not.
+    starts = table(spark, base_dir, "run_pages").groupBy("site", "run_id").agg(F.min("fetched_at").alias("started_at"))
+    runs = pages.join(counts, "page_id", "left").groupBy("site", "run_id").agg(
+        (F.sum(F.coalesce("titles", F.lit(0))) / F.count("*")).alias("titles_per_page")
+    )
+    return falling_yields(runs.join(starts, ["site", "run_id"]))

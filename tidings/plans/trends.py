@@ -347,3 +347,36 @@ def heavy_hitter_words(spark: SparkSession, base_dir: str, share: float = 0.01)
         .where(F.col("approx_occurrences") > F.lit(share) * F.col("_n"))
         .select("day", "word_id", "approx_occurrences")
     )
+
+
+def hourly_sketches(occurrences: DataFrame, accuracy: int = 14) -> DataFrame:
+    """``hour_start, sketch``: a summary of the words of each hour, at most 16 kB large.
+
+    Sketches can be merged: the words of any hours together are estimated from theirs
+    alone.  With ``accuracy`` 14 the standard error is below 1 %."""
+    hour = hour_of("timestamp").alias("hour_start")
+    return occurrences.groupBy(hour).agg(F.hll_sketch_agg("word_id", accuracy).alias("sketch"))
+
+
+def _merged(sketches: DataFrame, steps: int, hours: int) -> DataFrame:
+    """For each hour the merged sketches of ``steps`` hours that lie ``hours`` apart and end with it."""
+    later = F.explode(F.sequence(F.lit(0), F.lit((steps - 1) * hours), F.lit(hours)))
+    moved = sketches.select("hour_start", "sketch", later.alias("h"))
+    moved = moved.withColumn("hour_start", F.col("hour_start") + F.make_dt_interval(hours=F.col("h")))
+    return moved.groupBy("hour_start").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def trend_sketches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct words over the 24 hours and the 7 days that end with each hour.
+
+    Messages are read once, for the stored hourly sketches; spans come from these."""
+    path = f"{new_run_dir(spark, 'sketches')}/hourly"
+    hourly_sketches(occurrence_messages(spark, base_dir, ("word_id", "timestamp")).dropna()).write.parquet(path)
+    hours = spark.read.parquet(path)
+    days = _merged(hours, 24, 1)
+    weeks = _merged(days, 7, 24)
+    spans = [
+        span.select("hour_start", F.hll_sketch_estimate("sketch").alias(name))
+        for span, name in ((days, "words_24h"), (weeks, "words_7d"))
+    ]
+    return hours.select("hour_start").join(spans[0], "hour_start").join(spans[1], "hour_start")
