@@ -44,9 +44,15 @@ def page_fields(page: str) -> str:
     return "".join(f"{k}: {' '.join(html.unescape(v).split())}\r\n" for k, v in fields)
 
 
+def _field(headers: str, name: str) -> Column:
+    """The value of a header field; the case of its name doesn't matter."""
+    same = F.filter(F.map_entries(headers), lambda e: F.lower(e["key"]) == name.lower())
+    return F.get(same, 0)["value"]
+
+
 def _record_id(kind: str) -> Column:
     """A repeatable id: a name-based UUID of the source id and the kind of record."""
-    digest = F.sha1(F.concat_ws(" ", F.lit(kind), F.col("source")["WARC-Record-ID"], F.col("source_block")))
+    digest = F.sha1(F.concat_ws(" ", F.lit(kind), _field("source", "WARC-Record-ID"), F.col("source_block")))
     parts = [F.substring(digest, at, n) for at, n in ((1, 8), (9, 4), (14, 3), (18, 3), (21, 12))]
     return F.concat(
         F.lit("<urn:uuid:"), parts[0], F.lit("-"), parts[1], F.lit("-5"), parts[2],
@@ -64,7 +70,9 @@ def derive_records(responses: DataFrame) -> DataFrame:
     fields of the capture, and have a digest of their own block.  The metadata
     record also holds the response's HTTP header and its other fields.  A null
     block is an empty page; null or missing fields are left out.  Repeated
-    responses give repeated records with the same ids.
+    responses give repeated records with the same ids.  Records of another
+    ``WARC-Type``, such as requests and revisits, have no page and give nothing.
+    The names of header fields may be in any case.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,13 +93,16 @@ def derive_records(responses: DataFrame) -> DataFrame:
         F.map_filter(headers, lambda k, v: v.isNotNull()).alias("headers"),
         "block",
         F.sha1(F.coalesce("block", F.lit(""))).alias("digest"),
-    ).mapInArrow(
+    )
+    kind_of_record = F.lower(F.coalesce(_field("headers", "WARC-Type"), F.lit("response")))
+    parsed = parsed.where(kind_of_record == "response").mapInArrow(
         run,
         "source map<string,string>, source_block string, http string, metadata string, conversion string",
     )
     source = F.col("source")
-    carried = F.map_filter(source, lambda k, v: k.isin(*CARRIED))
-    other = F.map_filter(source, lambda k, v: ~k.isin(*CARRIED))
+    named = F.create_map(*[part for name in CARRIED for part in (F.lit(name), _field("source", name))])
+    carried = F.map_filter(named, lambda k, v: v.isNotNull())
+    other = F.map_filter(source, lambda k, v: ~F.lower(k).isin(*map(str.lower, CARRIED)))
     details = F.concat(
         F.array_join(
             F.transform(F.map_entries(other), lambda e: F.concat(F.lit("source-"), e["key"], F.lit(": "), e["value"], F.lit("\r\n"))),
@@ -105,8 +116,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
         own = F.create_map(
             F.lit("WARC-Type"), F.lit(kind),
             F.lit("WARC-Record-ID"), _record_id(kind),
-            F.lit("WARC-Refers-To"), source["WARC-Record-ID"],
-            F.lit("WARC-Refers-To-Payload-Digest"), source["WARC-Payload-Digest"],
+            F.lit("WARC-Refers-To"), _field("source", "WARC-Record-ID"),
+            F.lit("WARC-Refers-To-Payload-Digest"), _field("source", "WARC-Payload-Digest"),
             F.lit("WARC-Refers-To-Block-Digest"), F.concat(F.lit("sha1:"), F.col("source_block")),
             F.lit("WARC-Block-Digest"), F.concat(F.lit("sha1:"), F.sha1(block)),
             F.lit("Content-Type"), F.lit(content_type),
