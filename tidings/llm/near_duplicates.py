@@ -7,9 +7,10 @@ one prefix posting.  Short postings are merged in full.  In long postings, which
 large groups of copies make, each document is first paired with a few central
 ones, which joins most of a group by work linear in its size.  Pairs keep their
 place when enough of the whole signatures' coordinates collide, and links are
-confirmed on the full sets.  Long postings that still hold more than one group
-are then compared in full across their groups; the largest are first split by
-keys of several coordinates.
+confirmed on the full sets.  In long postings that still hold more than one group
+all members are then compared across the groups, first by their signatures, and
+those with enough collisions on their full sets; the largest postings are first
+split by keys of several coordinates.
 """
 
 from __future__ import annotations
@@ -186,15 +187,19 @@ def candidate_pairs(
     return merged.distinct(), skipped
 
 
-def count_collisions(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b, collisions``: on how many coordinates the two signatures agree.
+def brief_signature() -> Column:
+    """The lowest byte of each coordinate.
 
-    Only the lowest byte of each coordinate is moved and compared.  Different
-    values agree there in one case of 256, so no collision is missed.
+    Different values agree there in one case of 256, so a comparison of these
+    bytes misses no collision.
     """
-    brief = F.transform("signature", lambda v: (v.bitwiseAND(F.lit(255)) - 128).cast("tinyint"))
-    left = sets.select(F.col("doc_id").alias("a"), brief.alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), brief.alias("right"))
+    return F.transform("signature", lambda v: (v.bitwiseAND(F.lit(255)) - 128).cast("tinyint"))
+
+
+def count_collisions(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b, collisions``: on how many coordinates the two brief signatures agree."""
+    left = sets.select(F.col("doc_id").alias("a"), brief_signature().alias("left"))
+    right = sets.select(F.col("doc_id").alias("b"), brief_signature().alias("right"))
     same = F.expr("size(filter(zip_with(left, right, (x, y) -> x = y), same -> same))")
     return pairs.join(left, "a").join(right, "b").select("a", "b", same.alias("collisions"))
 
@@ -338,13 +343,11 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return both
 
 
-def links_across_groups(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: links that join the groups of each posting as far as their
-    members are similar.
+def block_pairs(members: DataFrame) -> DataFrame:
+    """Each member of a posting once for every pair of blocks that it takes part in.
 
-    Members outside the largest group are compared with all others, block by
-    block, on their full sets.  A pair of blocks gives fewer links than it has
-    members.
+    Members outside the posting's largest group meet all others; those of the
+    largest group, already one group, meet only the blocks outside it.
     """
 
     def blocks(part: str) -> str:
@@ -352,6 +355,67 @@ def links_across_groups(members: DataFrame, shingles: DataFrame, percent: int) -
             f"cast(ceil(greatest({part}_size / {BLOCK_MEMBERS}, {part}_shingles / {BLOCK_SHINGLES})) as int)"
         )
 
+    spread = F.expr("pmod(xxhash64(doc_id), if(component = home, homes, rests))").cast("int")
+    others = F.expr("filter(sequence(0, if(component = home, rests, rests + homes) - 1), k -> k != block)")
+    return (
+        members.withColumn("homes", F.expr(blocks("home")))
+        .withColumn("rests", F.expr(blocks("rest")))
+        .withColumn("block", spread + F.expr("if(component = home, rests, 0)"))
+        .withColumn("other", F.explode(others))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .drop("homes", "rests", "block", "other")
+    )
+
+
+def colliding_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``step, posting, low, high, doc_id, component``: the members of each pair
+    of blocks whose signature has enough collisions with one of another group.
+
+    Two sets that agree on several coordinates share as many postings; only the
+    posting of the first one counts them.
+    """
+    enough = match_threshold(percent)
+
+    def run(table: pa.Table) -> pa.Table:
+        group = table["component"].to_numpy()
+        sizes = table["n_shingles"].to_numpy()
+        prefix, brief = (
+            table[name].combine_chunks().flatten().to_numpy().reshape(len(group), -1).T.copy()
+            for name in ("prefix", "brief")
+        )
+        open_pairs = group[:, None] != group
+        open_pairs &= 100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes)
+        if table["step"][0].as_py() == 0:
+            for values in prefix[: table["posting"][0].as_py() >> 32]:
+                open_pairs &= values[:, None] != values
+        near = np.zeros(len(group), bool)
+        rows = np.flatnonzero(open_pairs.any(axis=1))
+        if len(rows):
+            collisions = np.zeros((len(rows), len(group)), np.uint8)
+            for values in brief:
+                collisions += values[rows, None] == values
+            near[rows] = ((collisions >= enough) & open_pairs[rows]).any(axis=1)
+        return table.select(["step", "posting", "low", "high", "doc_id", "component"]).filter(pa.array(near))
+
+    signed = sets.select(
+        "doc_id", F.slice("signature", 1, PREFIX).alias("prefix"), brief_signature().alias("brief")
+    )
+    return (
+        block_pairs(members.join(signed, "doc_id"))
+        .select("step", "posting", "low", "high", "doc_id", "component", "n_shingles", "prefix", "brief")
+        .groupBy("step", "posting", "low", "high")
+        .applyInArrow(run, "step int, posting long, low int, high int, doc_id long, component long")
+    )
+
+
+def links_across_groups(near: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links that join the groups in each pair of blocks as far as
+    their colliding members are similar on their full sets.
+
+    A pair of blocks gives fewer links than it has members.
+    """
+
     def run(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
         group = table["component"].to_numpy().copy()
@@ -368,17 +432,8 @@ def links_across_groups(members: DataFrame, shingles: DataFrame, percent: int) -
         ends = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
-    spread = F.expr("pmod(xxhash64(doc_id), if(component = home, homes, rests))").cast("int")
-    others = F.expr("filter(sequence(0, if(component = home, rests, rests + homes) - 1), k -> k != block)")
     return (
-        members.withColumn("homes", F.expr(blocks("home")))
-        .withColumn("rests", F.expr(blocks("rest")))
-        .withColumn("block", spread + F.expr("if(component = home, rests, 0)"))
-        .select("step", "posting", "doc_id", "component", "block", F.explode(others).alias("other"))
-        .withColumn("low", F.least("block", "other"))
-        .withColumn("high", F.greatest("block", "other"))
-        .join(shingles, "doc_id")
-        .select("step", "posting", "low", "high", "doc_id", "component", "shingles")
+        near.join(shingles, "doc_id")
         .groupBy("step", "posting", "low", "high")
         .applyInArrow(run, "a long, b long")
     )
@@ -431,8 +486,9 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     long = spark.read.parquet(f"{work}/postings-long").select("posting", "doc_id", "n_shingles")
     groups = groups.select(F.col("node").alias("doc_id"), "component")
     mixed = mixed_postings(long, sets, groups, f"{work}/mixed", percent)
-    crowd = texts.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi")
-    across = links_across_groups(mixed, saved(shingle_sets(crowd, width), "shingles"), percent)
+    near = saved(colliding_members(mixed, sets, percent), "colliding")
+    crowd = texts.join(near.select("doc_id").distinct(), "doc_id", "left_semi")
+    across = links_across_groups(near, shingle_sets(crowd, width), percent)
     groups = connected_components(links.union(saved(across, "across")), work)
 
     named = (
