@@ -5,9 +5,10 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidings.operators.phrases import frequent_phrases
-from tidings.operators.search import best_titles
+from tidings.operators.search import best_titles, candidates
 from tidings.operators.similar_sets import linked_sets
 from tidings.operators.variants import one_character_apart
 from tidings.plans import headlines
@@ -96,6 +97,26 @@ def test_search_with_common_words_only(spark):
     assert sorted(map(tuple, got.collect())) == sorted((s, *row) for s, w in searches.items() for row in ranked(w, titles, 4))
 
 
+def test_popular_pairs_bring_few_titles(spark):
+    """All of 3,000 made-up titles have both words of each search."""
+    placed = spark.range(3000).select(F.col("id").alias("place"), F.expr("array('a', 'b', 'c') as words"))
+    weights = F.expr("transform(array('a', 'b'), w -> struct(w as word, 0L as weight, 3000L as holders)) as weights")
+    found = candidates(spark.range(20).select(F.col("id").alias("search"), weights), placed, 10)
+    assert sorted(map(tuple, found.collect())) == [(s, place) for s in range(20) for place in range(10)]
+
+
+def test_long_searches(spark):
+    """Searches of up to seven words, so that titles share any number of them."""
+    titles = {k: frozenset(w for b, w in enumerate("abcdefgh") if (k * 37 + 11) >> b & 1) for k in range(200)}
+    searches = {"".join(w): set(w) for w in ("abcde", "bdfh", "abcdefg", "gh", "cdh")}
+    got = best_titles(
+        spark.createDataFrame([(s, sorted(w)) for s, w in searches.items()], "search string, words array<string>"),
+        spark.createDataFrame([(k, sorted(w)) for k, w in titles.items()], "id int, words array<string>"),
+        k=5,
+    )
+    assert sorted(map(tuple, got.collect())) == sorted((s, *row) for s, w in searches.items() for row in ranked(w, titles, 5))
+
+
 def shared_phrases(titles, least):
     holders = defaultdict(set)
     for day, article, site, words in titles:
