@@ -1,8 +1,8 @@
 """Quality rules that compare a document's histograms with its language's.
 
-Everything is a DataFrame expression, so it runs inside the scan's tasks.  The
-references and limits of each language are fitted on a bounded sample of its
-documents; only that sample's word counts need a shuffle.
+Everything is a DataFrame expression, so it runs inside the scan's tasks.  All
+documents of a language give its reference and limits.  Only word counts and
+distances are shuffled, never texts.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from tidings.session import new_run_dir
 
-# About so many documents of each language, chosen by a hash of their id, give its reference.
-SAMPLE_DOCUMENTS = 5_000
 # With more words the chance differences of short documents outweigh those between languages.
 COMMON_WORDS = 30
 LEAST_WORDS = 50
@@ -113,16 +111,6 @@ def _class_counts() -> Column:
     return F.array(*(c.cast("double") for c in (F.col("n_spaces"), *map(F.col, CLASSES), letters)))
 
 
-def reference_sample(documents: DataFrame) -> DataFrame:
-    """About ``SAMPLE_DOCUMENTS`` documents of each language, or all it has."""
-    known = documents.select(
-        F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text"
-    ).where("lang is not null")
-    share = known.groupBy("lang").agg((F.lit(SAMPLE_DOCUMENTS) / F.count("*")).alias("share"))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    return known.join(share, "lang").where(draw < F.col("share")).drop("share")
-
-
 def language_references(statistics: DataFrame) -> DataFrame:
     """``ref_lang, ref_classes, ref_words, ref_counts``: the character classes
     and most common words of each language's documents, and at the end of
@@ -177,24 +165,17 @@ def with_distances(statistics: DataFrame, references: DataFrame) -> DataFrame:
     )
 
 
-def _fenced(frame: DataFrame) -> DataFrame:
-    """``frame`` behind a generator.
-
-    Later filters then stay above it.  Pushed down, they would copy the nested
-    expressions that they ask about, each several times over.
-    """
-    return frame.select(F.inline(F.array(F.struct("*"))))
-
-
 def distance_limits(compared: DataFrame) -> DataFrame:
     """``limit_lang, limits``: the largest word distance that each language allows
-    in each band of document lengths, from the distances of its own documents."""
+    in each band of document lengths, from the distances of its own documents.
+
+    Distances count to six decimal places, so that a group of any size has few different ones.
+    """
     low, middle = (F.col("at")[k] for k in range(2))
-    distances = _fenced(compared.select("lang", _length_band().alias("band"), "word_distance"))
     return (
-        distances.where("word_distance is not null")
+        compared.where("lang is not null and word_distance is not null")
         .groupBy("lang", "band")
-        .agg(F.percentile("word_distance", [0.1, 0.5]).alias("at"), F.count("*").alias("n"))
+        .agg(F.percentile(F.round("word_distance", 6), [0.1, 0.5]).alias("at"), F.count("*").alias("n"))
         .where(F.col("n") >= LEAST_EXAMPLES)
         .withColumn("most", middle + SPREAD * (middle - low))
         .groupBy(F.col("lang").alias("limit_lang"))
@@ -223,37 +204,35 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
         frame.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    sample = text_statistics(saved(reference_sample(documents), "sample"))
-    references = saved(language_references(sample), "references")
-    limits = distance_limits(with_distances(sample, references))
-    references = saved(
-        references.join(limits, F.col("ref_lang") == F.col("limit_lang"), "left").drop("limit_lang"), "limited"
-    )
-
+    statistics = text_statistics(documents)
+    references = saved(language_references(statistics.where("lang is not null")), "references")
     failed = (F.size("words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.size("words"))
+    compared = with_distances(statistics, references).select(
+        "doc_id",
+        F.size("words").cast("long").alias("n_words"),
+        (F.col("n_characters") - F.col("n_spaces")).cast("long").alias("word_chars"),
+        F.col("symbols").cast("long").alias("n_symbols"),
+        F.col("n_dup_lines").cast("long").alias("n_dup_lines"),
+        F.col("n_repeat_words").cast("long").alias("n_repeat_words"),
+        failed.alias("base_failed"),
+        "class_distance",
+        "word_distance",
+        "lang",
+        _length_band().alias("band"),
+    )
+    compared = saved(compared, "compared")
+    limits = saved(distance_limits(compared), "limits")
     allowed = F.array_min(
         F.transform(F.filter("limits", lambda x: x["band"] <= F.col("band")), lambda x: x["most"])
     )
-    judged = (
-        with_distances(text_statistics(documents), references)
-        .withColumn("band", _length_band())
-        .select(
-            "doc_id",
-            F.size("words").cast("long").alias("n_words"),
-            (F.col("n_characters") - F.col("n_spaces")).cast("long").alias("word_chars"),
-            F.col("symbols").cast("long").alias("n_symbols"),
-            F.col("n_dup_lines").cast("long").alias("n_dup_lines"),
-            F.col("n_repeat_words").cast("long").alias("n_repeat_words"),
-            failed.alias("base_failed"),
-            "class_distance",
-            "word_distance",
-            allowed.alias("word_limit"),
-        )
-    )
-    judged = _fenced(judged)
+    judged = compared.join(limits, F.col("lang") == F.col("limit_lang"), "left").withColumn("word_limit", allowed)
     alike = F.coalesce(F.col("class_distance") <= CLASS_LIMIT, F.lit(True)) & F.coalesce(
         F.col("word_distance") <= F.col("word_limit"), F.lit(True)
     )
     return judged.select(
-        *judged.columns[:7], (~F.col("base_failed") & alike).alias("kept"), *judged.columns[7:]
+        *compared.columns[:7],
+        (~F.col("base_failed") & alike).alias("kept"),
+        "class_distance",
+        "word_distance",
+        "word_limit",
     )
