@@ -1,8 +1,9 @@
 import xml.etree.ElementTree as ET
 
+import pyarrow as pa
 import pytest
 
-from tidings.operators.extract import LAYOUTS, extract_cards, page_cards, parse_html, select_field, select_headlines
+from tidings.operators.extract import LAYOUTS, _parse_batches, extract_cards, page_cards, parse_html, select_field, select_headlines
 
 # Minimal pages laid out like each site layout; not copies of real sites.
 WRAP = {
@@ -180,3 +181,12 @@ def test_matches_come_in_document_order():
     """A match inside an earlier sibling comes before a later, less deeply nested one."""
     card = parse_html("<div><div><div><h2>first</h2></div><h2>second</h2></div></div>")
     assert select_field(card, (".//div/div/h2", "text")) == "first"
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    """120 made-up pages with one card each."""
+    html = '<li class="list-page__item"><a href="/x"><div><h2>T</h2></div></a></li>'
+    pages = pa.RecordBatch.from_pylist([{"page_id": k, "layout": "list_item", "html": html} for k in range(120)])
+    parsed = list(_parse_batches(iter([pages])))
+    assert [b.num_rows for b in parsed] == [50, 50, 20]
+    assert [k for b in parsed for k in b["page_id"].to_pylist()] == list(range(120))

@@ -19,11 +19,14 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+PAGES_AT_ONCE = 50
 
 # Elements that never have content, so a start tag also closes them.
 VOID_TAGS = frozenset(
@@ -205,15 +208,14 @@ def page_cards(html: str, layout: str) -> list[dict]:
     return out
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = CARD_SCHEMA.fieldNames()
-    for pdf in batches:
-        rows = []
-        for page_id, layout, html in zip(pdf["page_id"], pdf["layout"], pdf["html"]):
-            for card in page_cards(html, layout):
-                card["page_id"] = int(page_id)
-                rows.append(card)
-        yield pd.DataFrame(rows, columns=columns)
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few pages at a time, since their cards take more memory than the pages."""
+    schema = to_arrow_schema(CARD_SCHEMA)
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            pages = batch.slice(start, PAGES_AT_ONCE).to_pylist()
+            cards = [card | {"page_id": p["page_id"]} for p in pages for card in page_cards(p["html"], p["layout"])]
+            yield pa.RecordBatch.from_pylist(cards, schema)
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:
@@ -227,7 +229,7 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     # of the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     slim = pages.select("page_id", "layout", "html").dropDuplicates(["page_id"])
-    return slim.mapInPandas(_parse_batches, CARD_SCHEMA)
+    return slim.mapInArrow(_parse_batches, CARD_SCHEMA)
 
 
 def _rule_terms(rules: DataFrame) -> DataFrame:
