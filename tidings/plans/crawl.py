@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.time import day_of
 from tidings.plans.common import table
+from tidings.session import new_run_dir
 from tidings.sources.publish import record_messages
 
 
@@ -94,8 +95,17 @@ def extract_headlines(spark: SparkSession, base_dir: str) -> DataFrame:
     return headlines(spark, base_dir)
 
 
-def crawl_records(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The crawler's four record types for the stored pages.
+def stored_headlines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``headlines``, written first: jobs that read them several times parse each page once."""
+    path = new_run_dir(spark, "headlines")
+    headlines(spark, base_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def crawl_records(
+    spark: SparkSession, base_dir: str, found: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The crawler's four record types for the stored pages, or for the headlines ``found`` on them.
 
     Every stored page is one crawl and gives one website record; each kept
     card gives an article record; each title token gives a word record and an
@@ -113,7 +123,8 @@ def crawl_records(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
         .join(sites, "site")
         .select(keys.website_id("website_url").alias("website_id"), "website_name", "website_url")
     )
-    cards = headlines(spark, base_dir).select(
+    found = headlines(spark, base_dir) if found is None else found
+    cards = found.select(
         keys.article_id("website_url", "article_url").alias("article_id"),
         keys.website_id("website_url").alias("website_id"),
         "article_title",
@@ -152,7 +163,7 @@ def build_occurrences(spark: SparkSession, base_dir: str) -> DataFrame:
 def crawl_listing_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entry point of the crawler: stored listing pages to ``(topic, value)`` messages
     on the four topics."""
-    return record_messages(crawl_records(spark, base_dir))
+    return record_messages(crawl_records(spark, base_dir, stored_headlines(spark, base_dir)))
 
 
 def layout_drift(spark: SparkSession, base_dir: str) -> DataFrame:
