@@ -167,17 +167,24 @@ def with_distances(statistics: DataFrame, references: DataFrame) -> DataFrame:
 
 def distance_limits(compared: DataFrame) -> DataFrame:
     """``limit_lang, limits``: the largest word distance that each language allows
-    in each band of document lengths, from the distances of its own documents.
-
-    Distances count to six decimal places, so that a group of any size has few different ones.
-    """
-    low, middle = (F.col("at")[k] for k in range(2))
-    return (
+    in each band of document lengths, from the distances of its own documents."""
+    group = Window.partitionBy("lang", "band")
+    place = F.row_number().over(group.orderBy("word_distance")) - 1
+    ordered = (
         compared.where("lang is not null and word_distance is not null")
-        .groupBy("lang", "band")
-        .agg(F.percentile(F.round("word_distance", 6), [0.1, 0.5]).alias("at"), F.count("*").alias("n"))
+        .select("lang", "band", "word_distance", place.alias("place"), F.count("*").over(group).alias("n"))
         .where(F.col("n") >= LEAST_EXAMPLES)
-        .withColumn("most", middle + SPREAD * (middle - low))
+    )
+
+    def quantile(share: float) -> Column:
+        """Between two distances, each counts by how near it is."""
+        gap = F.abs(F.col("place") - share * (F.col("n") - 1))
+        return F.sum(F.col("word_distance") * F.greatest(F.lit(0.0), 1 - gap))
+
+    low, middle = quantile(0.1), quantile(0.5)
+    return (
+        ordered.groupBy("lang", "band")
+        .agg((middle + SPREAD * (middle - low)).alias("most"))
         .groupBy(F.col("lang").alias("limit_lang"))
         .agg(F.collect_list(F.struct("band", "most")).alias("limits"))
     )
