@@ -1,6 +1,7 @@
 """Headline jobs against plain comparisons of everything with everything, over the odd tables."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidings.operators.phrases import frequent_phrases
 from tidings.operators.search import best_titles, candidates
-from tidings.operators.similar_sets import linked_sets
+from tidings.operators.similar_sets import SMALL_GROUP, compared_groups, linked_sets
 from tidings.operators.variants import one_character_apart
 from tidings.plans import headlines
 from tidings.plans.feed import decode_feed, insert_new_articles, quarantine_invalid_messages
@@ -71,6 +72,20 @@ def test_links_of_short_and_common_sets(spark):
     assert len(links) == len(right) and set(links) == right
 
 
+def test_sets_with_common_words_are_not_all_compared(spark):
+    """Made-up sets of 6 to 9 of 24 words, so that each two words are together in many of them."""
+    draw = random.Random(5)
+    sets = dict(enumerate({frozenset(draw.sample(range(24), draw.randint(6, 9))) for _ in range(900)}))
+    frame = spark.createDataFrame([(k, [f"w{w}" for w in s]) for k, s in sets.items()], "id int, words array<string>")
+    groups = compared_groups(frame)
+    assert len(groups) > 2
+    for depth, members in enumerate(groups, 2):
+        assert members.where((F.col("t") > depth) & (F.col("members") > SMALL_GROUP)).isEmpty()
+    right = {(a, b) for a in sets for b in sets if a < b and 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])}
+    links = [tuple(r) for r in linked_sets(frame).collect()]
+    assert len(links) == len(right) > 1000 and set(links) == right
+
+
 def ranked(search, titles, k=10):
     held = Counter(w for words in titles.values() for w in words)
     weight = {w: math.floor(1000 * math.log(len(titles) / n) + 0.5) for w, n in held.items()}
