@@ -75,6 +75,17 @@ def test_documents_built_from_common_blocks(spark, monkeypatch, most_pairs):
     assert found(near_duplicate_groups(frame)) == groups(texts, 5, 80)
 
 
+def test_texts_are_found_without_a_shuffle_of_all(spark, documents, texts):
+    wanted = [d for d in texts if d % 5 == 0]
+    ids = spark.createDataFrame([(d,) for d in wanted], "doc_id long")
+    some = near_duplicates.texts_of(ids, documents)
+    found_texts = {r["doc_id"]: r["text"] for r in some.collect()}
+    assert found_texts.items() <= texts.items()
+    assert set(wanted) <= found_texts.keys() and len(found_texts) < len(texts) / 2
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(doc_id", plan)
+
+
 def test_no_documents(no_documents):
     assert near_duplicate_groups(no_documents).collect() == []
 

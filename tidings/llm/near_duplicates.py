@@ -39,6 +39,8 @@ KEY_WIDTHS = (3, 6)
 # Bounds of a block of members that one task compares with another block.
 BLOCK_MEMBERS = 512
 BLOCK_SHINGLES = 1_000_000
+# Most bits of the filter that finds the texts of given documents, 4 MB in all.
+FILTER_BITS = 1 << 25
 
 _MULTIPLIERS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -204,6 +206,29 @@ def count_collisions(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", same.alias("collisions"))
 
 
+def texts_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """``doc_id, text`` of all documents in ``ids (doc_id)`` and a few others.
+
+    A join by id would shuffle every text.  Here each task checks its own texts
+    against a bitmap of hashed ids, with 16 bits an id up to ``FILTER_BITS``;
+    documents whose hash meets another one's come along.
+    """
+    bits = min(FILTER_BITS, 16 * ids.count() + 1)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    bitmaps = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap")
+    )
+    byte = F.expr("cast(conv(hex(substring(bitmap, cast(bit div 8 as int) + 1, 1)), 16, 10) as int)")
+    return (
+        documents.select(F.col("doc_id").cast("long"), "text")
+        .withColumn("bucket", F.bitmap_bucket_number(place))
+        .withColumn("bit", F.bitmap_bit_position(place))
+        .join(F.broadcast(bitmaps), "bucket")
+        .where(F.getbit(byte, F.expr("cast(bit % 8 as int)")) == 1)
+        .select("doc_id", "text")
+    )
+
+
 def with_texts(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     return (
@@ -477,9 +502,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = saved(pairs.distinct(), "matches")
     # Later steps read only the texts of documents that met a similar one.
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    met = saved(texts.join(met, "doc_id", "left_semi"), "texts")
+    met = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "met")
+    met = saved(texts_of(met, documents), "texts")
     links = saved(similar_pairs(pairs, met, width, percent), "links")
     groups = connected_components(links, new_run_dir(spark, "near-duplicate-links"))
 
@@ -487,7 +511,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     groups = groups.select(F.col("node").alias("doc_id"), "component")
     mixed = mixed_postings(long, sets, groups, f"{work}/mixed", percent)
     near = saved(colliding_members(mixed, sets, percent), "colliding")
-    crowd = texts.join(near.select("doc_id").distinct(), "doc_id", "left_semi")
+    crowd = texts_of(saved(near.select("doc_id").distinct(), "crowd"), documents)
     across = links_across_groups(near, shingle_sets(crowd, width), percent)
     groups = connected_components(links.union(saved(across, "across")), work)
 
