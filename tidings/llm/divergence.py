@@ -65,7 +65,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^ \t-\r]"))
     # Most characters are small letters; without them the classes count faster.
-    signs = F.translate(text, "abcdefghijklmnopqrstuvwxyz", "")
+    signs = F.regexp_replace(text, "[a-z]+", "")
     frame = (
         documents.withColumn("signs", signs)
         .select(
@@ -112,9 +112,9 @@ def _class_counts() -> Column:
 
 
 def language_references(statistics: DataFrame) -> DataFrame:
-    """``ref_lang, ref_classes, ref_words, ref_counts``: the character classes
-    and most common words of each language's documents, and at the end of
-    ``ref_counts`` how many other words they have.
+    """``ref_lang, ref_classes, ref_words, ref_longest, ref_counts``: the character
+    classes and most common words of each language's documents, the bytes of the
+    longest such word, and at the end of ``ref_counts`` how many other words they have.
     """
     parts = [F.sum(_class_counts()[k]) for k in range(len(CLASSES) + 2)]
     classes = statistics.groupBy("lang").agg(F.array(*parts).alias("ref_classes"))
@@ -132,6 +132,7 @@ def language_references(statistics: DataFrame) -> DataFrame:
         F.col("lang").alias("ref_lang"),
         "ref_classes",
         F.col("top.word").alias("ref_words"),
+        F.array_max(F.transform("top.word", F.octet_length)).alias("ref_longest"),
         F.concat("top.count", F.array(other)).cast("array<double>").alias("ref_counts"),
     )
 
@@ -148,10 +149,12 @@ def with_distances(statistics: DataFrame, references: DataFrame) -> DataFrame:
     # with one more of every place, two places start one further apart than the first occurs.
     every = F.sequence(F.lit(1), F.size("ref_words") + 1)
     own = F.expr("zip_with(slice(starts, 1, size(ref_words)), slice(starts, 2, size(ref_words)), (a, b) -> b - a - 1D)")
+    # Most words are longer than any common one, which shows without a search.
+    place = "transform(words, word -> if(octet_length(word) > ref_longest, 0, cast(array_position(ref_words, word) as int)))"
     long_enough = F.size("words") >= LEAST_WORDS
     return (
         statistics.join(references, F.col("lang") == F.col("ref_lang"), "left")
-        .withColumn("places", F.expr("transform(words, word -> cast(array_position(ref_words, word) as int))"))
+        .withColumn("places", F.expr(place))
         .withColumn("common", F.array_remove("places", 0))
         .withColumn("ordered", F.sort_array(F.concat("common", every)))
         .withColumn("starts", F.transform(every, lambda place: F.array_position("ordered", place)))
