@@ -34,6 +34,19 @@ def test_any_text_equals_the_tokenizer(text):
     assert MODEL.decode(packed) == text
 
 
+def test_common_words_outlast_rare_ones_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 300)
+    model, learned = byte_pairs.BytePairs(VOCABULARY), []
+    learn = model.learn
+    monkeypatch.setattr(model, "learn", lambda pieces: (learned.extend(pieces), learn(pieces)))
+    for k in range(20):
+        # Made-up words: one in every text, a hundred in this one only.
+        text = " ".join(["common", *(f"x{'abcdefghijklmnopqrst'[k]}{chr(0x4E00 + n)}" for n in range(100))])
+        assert np.frombuffer(model.encode([text])[0], "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+        assert len(model.known) + len(model.older) <= 2 * (300 + 102 + len(model.special))
+    assert learned.count("common") == 1 and len(learned) == 2001
+
+
 def test_ids_that_break_characters(spark):
     packed = np.array([i for i in range(94, 256)], "<u4").tobytes()
     assert MODEL.decode(packed) == TOKENIZER.decode(list(range(94, 256)), skip_special_tokens=False)

@@ -29,7 +29,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
-REMEMBERED = 400_000
+# How many pre-tokens are remembered before the ones not seen since are dropped.
+REMEMBERED = 150_000
 _NONE = 1 << 62
 
 
@@ -62,6 +63,7 @@ class BytePairs:
         names = sorted(self.special, key=len, reverse=True)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def leaf(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, width: int) -> np.ndarray:
         """Rank times width plus place of each pair, so that the least is the
@@ -134,9 +136,12 @@ class BytePairs:
             else:
                 split.append(self.find(text))
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         self.known |= {t: i.to_bytes(4, "little") for t, i in self.special.items()}
-        self.learn(set().union(*split).difference(self.known))
+        new = set().union(*split).difference(self.known)
+        again = {piece: self.older[piece] for piece in new if piece in self.older}
+        self.known |= again
+        self.learn(new.difference(again))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     def decode(self, packed: bytes) -> str:
@@ -150,31 +155,32 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def _convert(frame: DataFrame, source: str, vocabulary: str, **targets: str) -> DataFrame:
-    """Add columns, each made from the one before, starting with ``source``: encoding
-    makes a ``binary`` column, decoding a ``string`` one.  One pass makes them all, so
-    a task needs one Python worker and one copy of the vocabulary."""
+def _convert(frame: DataFrame, kept: list[str], source: str, vocabulary: str, **targets: str) -> DataFrame:
+    """The ``kept`` columns and new ones, each made from the one before, starting with
+    ``source``: encoding makes a ``binary`` column, decoding a ``string`` one.  One pass
+    makes them all, so a task needs one Python worker and one copy of the vocabulary."""
     shared = frame.sparkSession.sparkContext.broadcast(vocabulary)
-    at, kinds = frame.columns.index(source), list(targets.values())
+    frame = frame.select(*kept, F.col(source).alias("source"))
+    kinds = list(targets.values())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = held_model(BytePairs, shared.value)
         for batch in batches:
-            for start, stop in text_slices(batch.column(at)):
+            for start, stop in text_slices(batch.column(len(kept))):
                 part = batch.slice(start, stop - start)
-                values, made = part.column(at).to_pylist(), []
+                values, made = part.column(len(kept)).to_pylist(), []
                 for kind in kinds:
                     if kind == "binary":
                         values = model.encode([v or "" for v in values])
                     else:
                         values = [model.decode(v or b"") for v in values]
                     made.append(pa.array(values, pa.binary() if kind == "binary" else pa.string()))
-                columns = [*part.columns, *made]
+                columns = [*part.columns[:-1], *made]
                 yield pa.RecordBatch.from_arrays(columns, [f"c{k}" for k in range(len(columns))])
 
-    fields = [f.dataType.simpleString() for f in frame.schema.fields] + kinds
+    fields = [f.dataType.simpleString() for f in frame.schema.fields[:-1]] + kinds
     made = frame.mapInArrow(run, ", ".join(f"c{k} {t}" for k, t in enumerate(fields)))
-    return made.toDF(*frame.columns, *targets)
+    return made.toDF(*kept, *targets)
 
 
 def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
@@ -184,20 +190,18 @@ def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     ids.  ``vocabulary`` is what ``read_vocabulary`` returns; other columns are
     ignored, and repeated rows are encoded each.
     """
-    texts = documents.select("doc_id", "text")
-    return _convert(texts, "text", vocabulary, token_ids="binary").drop("text")
+    return _convert(documents, ["doc_id"], "text", vocabulary, token_ids="binary")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``decoded``, the text that ``token_ids`` stand for; null ids give an
     empty text, and broken UTF-8 becomes replacement characters."""
-    return _convert(encoded.select("doc_id", "token_ids"), "token_ids", vocabulary, decoded="string")
+    return _convert(encoded, ["doc_id", "token_ids"], "token_ids", vocabulary, decoded="string")
 
 
 def encode_and_decode(documents: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, token_ids, decoded``: what the two functions above give one after the other."""
-    texts = documents.select("doc_id", "text")
-    return _convert(texts, "text", vocabulary, token_ids="binary", decoded="string").drop("text")
+    return _convert(documents, ["doc_id"], "text", vocabulary, token_ids="binary", decoded="string")
 
 
 def round_trip(documents: DataFrame, vocabulary: str) -> DataFrame:

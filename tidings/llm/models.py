@@ -27,10 +27,9 @@ def held_model(build: Callable, *arguments: Any) -> Any:
 
 
 def release_model() -> None:
-    """Drop the model that was kept, and give its memory back to the system."""
+    """Drop the model that was kept, and give the memory that this one and earlier
+    tasks have freed back to the system."""
     global _held
-    if _held is None:
-        return
     _held = None
     gc.collect()
     pa.default_memory_pool().release_unused()

@@ -2,7 +2,7 @@
 
 All functions work on the UTF-8 bytes of many texts at once, so a task spends
 its time in numpy instead of one Python call per word.  Texts are taken in
-slices of a few megabytes, which bounds memory; a single longer text is a
+slices of half a megabyte, which bounds memory; a single longer text is a
 slice of its own.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _U = np.uint64
 
